@@ -220,13 +220,14 @@ def confidence_weight_calibration(spark: SparkSession, root: str) -> DataFrame:
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.linalg import Matrices
 
     from ledgerloom.operators.documents import FIELD_WEIGHTS
 
     cols = [f"fc_{n}" for n, _ in FIELD_WEIGHTS]
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(_review_features(spark, root))
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100,
-                            lowerBoundsOnCoefficients=None)
+                            lowerBoundsOnCoefficients=Matrices.dense(1, len(cols), [0.0] * len(cols)))
     model = lr.fit(data)
     coefs = [max(float(c), 0.0) for c in model.coefficients.toArray()]
     total = sum(coefs) or 1.0

@@ -36,7 +36,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir must name a shared folder on a cluster"
             )
         configured = tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
