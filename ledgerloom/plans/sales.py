@@ -249,9 +249,15 @@ def unknown_country_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct customer e-mails per country; HyperLogLog++ at 1% relative error."""
+    """Distinct customer e-mails per country.
+
+    Counted exactly in two partial aggregations (country and e-mail pairs, then
+    countries), so small counts are exact and no country is gathered in one
+    task; a HyperLogLog sketch would not be exact below 1,000.
+    """
     c = sales_run(spark, root).clean
-    return c.groupBy("country").agg(F.approx_count_distinct("email", rsd=0.01).alias("customers"))
+    pairs = c.groupBy("country", "email").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("country").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def approx_line_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
