@@ -167,16 +167,27 @@ def validate_invoice_json(spark, root):
     return r.select("reply_id", "doc_id", gate.alias("error"))
 
 
+_REPLY_CACHE: dict[tuple[int, str], DataFrame] = {}
+
+
 def _reply_outcomes(spark, root) -> DataFrame:
-    r = _replies(spark, root)
-    r = r.withColumn("gate_error", F.when(F.col("salvage_error").isNull(), D.gate_variant(F.col("json_obj"))))
-    return r
+    """Every reply with its salvage and gate errors, materialised once per session."""
+    key = (id(spark), root)
+    if key not in _REPLY_CACHE:
+        from ledgerloom.session import checkpoint_root
+
+        checkpoint_root(spark)
+        r = _replies(spark, root)
+        r = r.withColumn("gate_error", F.when(F.col("salvage_error").isNull(), D.gate_variant(F.col("json_obj"))))
+        r = r.withColumn("no_response", F.col("response").isNull()).drop("response")
+        _REPLY_CACHE[key] = r.checkpoint(eager=True)
+    return _REPLY_CACHE[key]
 
 
 def model_reply_failure_rates(spark, root):
     r = _reply_outcomes(spark, root)
     stage = (
-        F.when(F.col("response").isNull(), F.lit("call"))
+        F.when(F.col("no_response"), F.lit("call"))
         .when(F.col("salvage_error") == "model response contained no JSON object", F.lit("no_json"))
         .when(F.col("salvage_error").isNotNull(), F.lit("malformed"))
         .when(F.col("gate_error").isNotNull(), F.lit("schema"))
