@@ -11,7 +11,7 @@ def words(text):
 
 
 def weights(ws):
-    return {tuple(ws[i : i + 5]): sum(map(len, ws[i : i + 5])) for i in range(len(ws) - 4)}
+    return {tuple(ws[i : i + 5]): 1 + (len("".join(ws[i : i + 5])) >= 25) for i in range(len(ws) - 4)}
 
 
 def every_window(docs, items):
