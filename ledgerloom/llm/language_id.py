@@ -90,7 +90,7 @@ class LanguageModel:
         best = shares.argmax(axis=1) if len(self.languages) else np.zeros(len(texts), int)
         languages, scores = [], []
         for text, i, share in zip(texts, best.tolist(), shares, strict=True):
-            known = len(self.languages) and _LETTER.search(text)
+            known = len(self.languages) and any(m[0].isalpha() for m in _LETTER.finditer(text))
             languages.append(self.languages[i] if known else UNKNOWN)
             scores.append(min(1.0, float(share[i])) if known else 0.0)
         return languages, scores

@@ -12,6 +12,8 @@ from ledgerloom.llm.jaccard_join import ngram_jaccard_join
 from ledgerloom.llm.language_id import identify_languages, train_language_model
 from ledgerloom.llm.main_text import extract_main_text
 from ledgerloom.llm.mixing import mix_sources
+from ledgerloom.llm.ngram_scoring import score_by_cross_entropy
+from ledgerloom.llm.pivot_index import top_inner_products
 from ledgerloom.llm.token_files import read_token_files, write_token_files
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.tables import read_table
@@ -75,3 +77,18 @@ def token_ids_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write the corpus as packed token-id files and list every document's ids from them."""
     files = write_token_files(read_table(spark, root, "documents"), scratch_path(spark, "token-ids"), tokenizer_file(), END_ID)
     return read_token_files(files)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector, on components in steps of 1/1024."""
+    table = read_table(spark, root, "embeddings")
+    fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = table.where(F.col("embedding").isNotNull() & fine).select("vec_id", steps.alias("v"))
+    return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How much every document reads like those that were labelled as good."""
+    good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
+    return score_by_cross_entropy(read_table(spark, root, "documents"), good)
