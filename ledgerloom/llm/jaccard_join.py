@@ -25,6 +25,8 @@ from ledgerloom.session import checkpoint_root
 
 #: n-grams that one task compares at a time; larger groups are dealt to several tasks.
 GROUP_TOKENS = 4_000_000
+#: Sets still in question up to which their keys (16 bytes each) go to all executors, so that no text is shuffled.
+BROADCAST_COPIES = 2_000_000
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -64,6 +66,24 @@ def _sketch(width: int, percent: int):
     return run
 
 
+def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key and set, keep one per set of the keys that several sets have.
+
+    Only the last row of a batch waits for the next one, however often its key occurs.
+    """
+    wait, known = None, False
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if wait is None else [wait, batch]).combine_chunks()
+        key, own = rows.column("key").to_numpy(), rows.column("set_id").to_numpy()
+        new = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (own[1:] != own[:-1]))))
+        same = key[new][1:] == key[new][:-1]
+        keep = np.concatenate(([known], same)) | np.concatenate((same, [False]))
+        yield from rows.take(new[:-1][keep[:-1]]).to_batches()
+        wait, known = rows.take(new[-1:]).combine_chunks().to_batches()[0], bool(keep[-1])
+    if known:
+        yield wait
+
+
 def _tokens(width: int):
     def run(batches):
         for batch, sets in _each_chunk(batches, width):
@@ -132,11 +152,9 @@ def _compare(groups: DataFrame, percent: int) -> DataFrame:
 
 def linked_sets(documents: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges (a, b) between the set ids of ``described`` that span every class of linked sets."""
-    cells = (documents.select("text").mapInArrow(_sketch(width, percent), "key long, set_id long, band short, least int")
-             .repartition("key"))
-    shared = (cells.groupBy("key").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
-              .where("lo < hi").select("key"))
-    met = cells.join(shared.hint("shuffle_hash"), "key").distinct().checkpoint()
+    columns = "key long, set_id long, band short, least int"
+    met = (documents.select("text").mapInArrow(_sketch(width, percent), columns).repartition("key")
+           .sortWithinPartitions("key", "set_id").mapInArrow(_shared, columns).checkpoint())
     able = (met.groupBy("set_id", "band").agg(F.count("*").alias("n"), F.first("least").alias("least"))
             .where("n >= least").select("set_id", "band"))
     met = met.join(able, ["set_id", "band"]).select("key", "set_id")
@@ -144,7 +162,9 @@ def linked_sets(documents: DataFrame, described: DataFrame, width: int, percent:
     around = met.join(heads.select("key", "head"), "key").select("head", "set_id").distinct().checkpoint()
 
     one_copy = (described.join(around.select("set_id").distinct(), "set_id")
-                .groupBy("set_id").agg(F.min("copy").alias("copy")))
+                .groupBy("set_id").agg(F.min("copy").alias("copy")).checkpoint())
+    if one_copy.count() <= BROADCAST_COPIES:
+        one_copy = F.broadcast(one_copy)
     sets = (documents.select("copy", "text").join(one_copy, "copy").select("set_id", "text")
             .mapInArrow(_tokens(width), "set_id long, tokens binary").dropDuplicates(["set_id"]).checkpoint())
     members = around.join(sets, "set_id")
