@@ -22,7 +22,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPLITTER = 134217729.0  # 2^27 + 1, Dekker's constant for doubles
-_TWO_52 = float(2**52)
 
 # ASCII decimal with optional sign, fraction and exponent.
 DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -47,7 +46,7 @@ def round_half_even_exact(x: Column, places: int = 2) -> Column:
     finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     return (
         F.when(x.isNull() | ~finite, F.lit(None).cast("double"))
-        .when(F.abs(p) >= F.lit(_TWO_52), x)
+        .when(F.abs(x) >= F.lit(2.0 ** (53 - (10**places).bit_length())), x)  # doubles are coarser than the last place
         .otherwise(rounded / F.lit(scale))
     )
 
@@ -63,7 +62,14 @@ def parse_decimal_literal(text: Column) -> Column:
 
 
 def parse_quantity(raw: Column) -> Column:
-    """Whole number within the bigint range, accepting ``3.0`` and ``1e3``."""
+    """Whole number within the bigint range, accepting ``3.0`` and ``1e3``.
+
+    Without an exponent the digits themselves decide, so no value passes through a double.
+    """
+    plain = r"^([+-]?[0-9]*)(?:\.([0-9]*))?$"
+    integer = F.regexp_extract(raw, plain, 1)
+    exact = F.when(F.regexp_extract(raw, plain, 2).rlike("[1-9]"), F.lit(None).cast("long")).otherwise(
+        F.when(integer.rlike("[0-9]"), integer.try_cast("long")).otherwise(F.lit(0).cast("long")))
     value = parse_decimal_literal(raw)
     whole = (
         value.isNotNull()
@@ -71,7 +77,7 @@ def parse_quantity(raw: Column) -> Column:
         & (value >= F.lit(-9.223372036854775808e18))
         & (value < F.lit(9.223372036854775808e18))
     )
-    return F.when(whole, value.cast("long"))
+    return F.when(value.isNotNull() & raw.rlike(plain), exact).when(whole, value.cast("long"))
 
 
 def money_text_to_decimal(raw: Column) -> Column:

@@ -48,9 +48,9 @@ _INVOICE_NO = rf"(?iu)Invoice{WS}*#?{WS}*[:\-]?{WS}*([A-Za-z0-9][A-Za-z0-9\-]*\p
 _TOTAL = r"(?iu)(?<!sub)(?:total|amount due)\P{Nd}{0,20}?([0-9][0-9.,]*)"
 _LINE_ITEM = rf"(?iu)^{WS}*(\p{{Nd}}+){WS}*x{WS}*(.+?){WS}*@{WS}*\$?([0-9.,]+)"
 _LINE_BREAK = r"\r\n|[\n\r\x0B\f\x1C\x1D\x1E\x{85}\x{2028}\x{2029}]"
-_INVOICE_SHAPE = r"^[A-Za-z0-9][A-Za-z0-9\-]*\p{Nd}[A-Za-z0-9\-]*$"
-_ISO_DATE = r"^\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}$"
-_ISO_CURRENCY = r"^[A-Z]{3}$"
+_INVOICE_SHAPE = r"^[A-Za-z0-9][A-Za-z0-9\-]*\p{Nd}[A-Za-z0-9\-]*\z"
+_ISO_DATE = r"^\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}\z"
+_ISO_CURRENCY = r"^[A-Z]{3}\z"
 
 
 def _first_capture(text: Column, pattern: str) -> Column:
@@ -60,7 +60,7 @@ def _first_capture(text: Column, pattern: str) -> Column:
 def label_number(raw: Column) -> Column:
     """Number after a label: commas deleted, trimmed, plain decimal, rounded to cents."""
     s = strip_ws(F.regexp_replace(raw, ",", ""))
-    return round_money(F.when(s.rlike(r"^[0-9]+(\.[0-9]*)?$"), s.try_cast("double")))
+    return round_money(F.when(s.rlike(r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), s.try_cast("double")))
 
 
 def extract_vendor(text: Column) -> Column:

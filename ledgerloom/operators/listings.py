@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from urllib.parse import quote, unquote, urljoin, urlparse, urlunparse
+from urllib.parse import quote, unquote, urljoin, urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -44,49 +44,33 @@ def classify_url(url: Column) -> dict[str, Column]:
 
 # ---------------------------------------------------------------- robots
 
-def _rule_path(path: str) -> str:
-    return quote(urlunparse(urlparse(path)))
+def _same_form(path: str) -> str:
+    """Percent-decode and encode again, so that spellings of one path compare equal."""
+    return quote(unquote(path))
+
+
+def _fields(body: str) -> Iterator[tuple[str, str, str]]:
+    """Key, value and text of every ``key: value`` line, without comments."""
+    for raw in body.splitlines():
+        line = raw.partition("#")[0].strip()
+        key, colon, value = line.partition(":")
+        if colon:
+            yield key.strip().lower(), value.strip(), line
 
 
 def applicable_rules(body: str | None, agent: str) -> list[dict]:
-    """Ordered rules of the group that applies to ``agent`` in a robots.txt body."""
-    groups: list[tuple[list[str], list[dict]]] = []
-    agents: list[str] = []
-    rules: list[dict] = []
-    state = 0
-    for raw in (body or "").splitlines():
-        if not raw.strip():
-            if state == 2:
-                groups.append((agents, rules))
-            if state in (1, 2):
-                agents, rules, state = [], [], 0
-        line = raw.split("#", 1)[0].strip()
-        if not line or ":" not in line:
-            continue
-        key, value = line.split(":", 1)
-        key, value = key.strip().lower(), unquote(value.strip())
+    """Ordered rules for ``agent``: of the first group that names it, else of the first for ``*``, else none."""
+    groups: list[dict] = []
+    for key, value, line in _fields(body or ""):
         if key == "user-agent":
-            if state == 2:
-                groups.append((agents, rules))
-                agents, rules = [], []
-            agents.append(value)
-            state = 1
-        elif key in ("allow", "disallow") and state != 0:
-            allow = key == "allow" or value == ""
-            rules.append({"allow": allow, "path": _rule_path(value), "line": line})
-            state = 2
-    if state == 2:
-        groups.append((agents, rules))
-    token = agent.split("/")[0].lower()
-    default = None
-    for names, group_rules in groups:
-        if "*" in names:
-            if default is None:
-                default = group_rules
-            continue
-        if any(n.lower() in token for n in names):
-            return group_rules
-    return default if default is not None else []
+            if not groups or groups[-1]["rules"]:
+                groups.append({"agents": set(), "rules": []})
+            groups[-1]["agents"].add(unquote(value).lower())
+        elif key in ("allow", "disallow") and groups:
+            groups[-1]["rules"].append({"allow": key == "allow" or not value, "path": _same_form(value), "line": line})
+    named = [g["rules"] for g in groups if any(a != "*" and a in agent.lower() for a in g["agents"])]
+    general = [g["rules"] for g in groups if "*" in g["agents"]]
+    return next(iter(named + general), [])
 
 
 def robots_rules(robots: DataFrame, agent: str = AGENT) -> DataFrame:
@@ -103,11 +87,14 @@ def robots_rules(robots: DataFrame, agent: str = AGENT) -> DataFrame:
 
 
 def _robots_path(url: str | None) -> str | None:
+    """What rules are compared with: path and query, ``/`` if empty. Of a malformed URL, ``/``."""
     if url is None:
         return None
-    p = urlparse(unquote(url))
-    path = quote(urlunparse(("", "", p.path, p.params, p.query, p.fragment)))
-    return path or "/"
+    try:
+        parts = urlsplit(url)
+    except ValueError:
+        return "/"
+    return _same_form(parts.path + ("?" + parts.query if parts.query else "")) or "/"
 
 
 @pandas_udf(StringType())
@@ -117,13 +104,11 @@ def robots_path_udf(urls: pd.Series) -> pd.Series:
 
 def robots_decisions(urls: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     """Add ``allowed`` and ``reason`` to a frame of URLs given parsed robots rules."""
-    from ledgerloom.operators.lookups import bounded_broadcast
-
     c = classify_url(F.col(url))
     staged = urls.withColumns({"_is_local": c["is_local"], "_origin": c["origin"]})
     staged = staged.withColumn("_rpath", F.when(~F.col("_is_local"), robots_path_udf(F.col(url))))
-    r = bounded_broadcast(rules.select(F.col("origin").alias("_r_origin"), F.col("http_status").alias("_r_status"),
-                                       F.col("rules").alias("_r_rules")))
+    r = rules.select(F.col("origin").alias("_r_origin"), F.col("http_status").alias("_r_status"),
+                                       F.col("rules").alias("_r_rules"))
     j = staged.join(r, F.col("_origin") == F.col("_r_origin"), "left")
     first = F.try_element_at(F.filter("_r_rules", lambda x: F.col("_rpath").startswith(x["path"])), F.lit(1))
     status = F.col("_r_status")
@@ -149,24 +134,33 @@ def robots_decisions(urls: DataFrame, rules: DataFrame, url: str = "url") -> Dat
 
 # ---------------------------------------------------------------- pages
 
-class _ProductParser(HTMLParser):
-    def __init__(self):
+class ElementFinder(HTMLParser):
+    """Collect attributes of all elements with a given tag and class; absent or empty ones are empty strings."""
+
+    def __init__(self, tag: str, css_class: str, attributes: list[str]):
         super().__init__(convert_charrefs=True)
-        self.found: list[dict] = []
+        self.wanted, self.attributes = (tag, css_class), attributes
+        self.found: list[list[str]] = []
 
     def handle_starttag(self, tag, attrs):
-        if tag != "div":
-            return
-        a = {k: ("" if v is None else v) for k, v in attrs}
-        if a.get("class") == "product":
-            self.found.append({f"raw_{n}": a.get(f"data-{n}", "") for n in PRODUCT_ATTRS})
+        values = dict(attrs)
+        if (tag, values.get("class")) == self.wanted:
+            self.found.append([values.get(name) or "" for name in self.attributes])
 
 
-def product_elements(html: str) -> list[dict]:
-    p = _ProductParser()
-    p.feed(html)
-    p.close()
-    return p.found
+def find_elements(html: str, tag: str = "div", css_class: str = "product", attributes: list[str] | None = None) -> list[list[str]]:
+    finder = ElementFinder(tag, css_class, attributes or [f"data-{n}" for n in PRODUCT_ATTRS])
+    finder.feed(html)
+    finder.close()
+    return finder.found
+
+
+def resolve_link(page_url: str, link: str) -> str | None:
+    """The link's absolute address, the page's own for an empty link, and null for a malformed one."""
+    try:
+        return urljoin(page_url, link) if link else page_url
+    except ValueError:
+        return None
 
 
 RECORD_SCHEMA = ("page_id bigint, page_url string, pos bigint, raw_name string, raw_price string, "
@@ -180,10 +174,8 @@ def extract_product_elements(pages: DataFrame) -> DataFrame:
         for b in batches:
             rows = []
             for pid, purl, html in zip(b["page_id"], b["url"], b["html"]):
-                for i, el in enumerate(product_elements(html), 1):
-                    link = el["raw_url"]
-                    rows.append([pid, purl, i] + [el[f"raw_{n}"] for n in PRODUCT_ATTRS]
-                                + [urljoin(purl, link) if link else purl])
+                rows += [[pid, purl, i, *values, resolve_link(purl, values[-1])]
+                         for i, values in enumerate(find_elements(html), 1)]
             yield pd.DataFrame(rows, columns=cols)
 
     return pages.select("page_id", "url", "html").mapInPandas(run, RECORD_SCHEMA)

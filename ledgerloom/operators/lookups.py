@@ -1,8 +1,7 @@
-"""Lookup joins against small reference tables.
+"""Reference tables of spellings, keyed for joins.
 
-Reference tables (header spellings, country spellings, exchange rates) are
-broadcast only after their size has been checked against a bound; beyond it
-the join falls back to an ordinary shuffle join that AQE may still convert.
+The joins carry no size hints: Spark sends a table to all executors when its measured size in
+bytes allows it, and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -10,15 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOOKUP_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def alias_table(aliases: DataFrame, value_col: list[str]) -> DataFrame:
     """One row per alias match key; when aliases share a key, the alias last in

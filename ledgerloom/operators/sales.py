@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import parse_sales_date
 from ledgerloom.functions.numbers import parse_amount_unrounded, parse_quantity, round_money
 from ledgerloom.functions.text import blank_id, clean_text, email_is_valid, title_case, with_match_key
-from ledgerloom.operators.lookups import alias_table, bounded_broadcast
+from ledgerloom.operators.lookups import alias_table
 from ledgerloom.operators.prefix import global_offsets
 from ledgerloom.sources.csv_records import detect_delimiters, distinct_lines, header_cells, parse_records
 
@@ -130,7 +130,7 @@ class SalesRun:
     def header_keys(self) -> DataFrame:
         """Header cells with match key and the canonical column they name (or null)."""
         cells = with_match_key(header_cells(self.headers), "cell", "key")
-        aliases = bounded_broadcast(alias_table(self.header_aliases, ["column_name"]))
+        aliases = alias_table(self.header_aliases, ["column_name"])
         return cells.join(aliases, "key", "left")
 
     @cached_property
@@ -186,7 +186,7 @@ class SalesRun:
         """``value, key, known, country, apac_currency`` per distinct non-blank country."""
         values = self.cleaned.select(F.col("country").alias("value")).where(F.col("value") != "").distinct()
         keyed = with_match_key(values, "value", "key")
-        aliases = bounded_broadcast(alias_table(self.country_aliases, ["country", "apac_currency"]))
+        aliases = alias_table(self.country_aliases, ["country", "apac_currency"])
         joined = keyed.join(aliases.withColumnRenamed("country", "_canon"), "key", "left")
         return joined.select(
             "value", "key",
@@ -228,8 +228,8 @@ class SalesRun:
         df = df.withColumn("quantity", parse_quantity(F.col("quantity_raw")))
         df = df.withColumn("_amount", parse_amount_unrounded(F.col("unit_price_raw")))
         df = df.withColumn("unit_price_original", round_money(F.col("_amount")))
-        rates = bounded_broadcast(self.fx_rates.select(
-            F.col("currency").alias("_rate_cur"), F.col("usd_per_unit").alias("rate")))
+        rates = self.fx_rates.select(
+            F.col("currency").alias("_rate_cur"), F.col("usd_per_unit").alias("rate"))
         df = df.join(rates, F.col("currency_original") == F.col("_rate_cur"), "left").drop("_rate_cur")
         df = df.withColumn("_usd_raw", F.col("unit_price_original") * F.col("rate"))
         df = df.withColumn("unit_price_usd", round_money(F.col("_usd_raw")))

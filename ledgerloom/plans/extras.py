@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.sales import CLEAN_COLUMNS
@@ -107,6 +107,11 @@ def customer_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
 BANDS, ROWS = 10, 5   # 1 - (1 - s^5)^10 >= 0.9999 at s = 0.9
 
 
+def _least_hash(seed: int) -> Column:
+    """The smallest hash of a document's shingles under the hash function that ``seed`` picks."""
+    return F.array_min(F.transform("_b", lambda shingle: F.xxhash64(shingle, F.lit(seed))))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str, threshold: float = 0.9) -> DataFrame:
     """Pairs of documents whose 5-word shingle sets have Jaccard index >= threshold.
 
@@ -128,8 +133,7 @@ def near_duplicate_documents(spark: SparkSession, root: str, threshold: float =
     sh = sh.withColumn("set_id", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256))
     reps = sh.groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.first("sh").alias("sh")).checkpoint(eager=True)
     bases = reps.select("rep", "sh", F.transform("sh", lambda s: F.xxhash64(s)).alias("_b"))
-    sig = bases.select("rep", F.array(*[F.array_min(F.transform("_b", lambda x, k=k: F.xxhash64(x, F.lit(k))))
-                                        for k in range(BANDS * ROWS)]).alias("sig"))
+    sig = bases.select("rep", F.array(*map(_least_hash, range(BANDS * ROWS))).alias("sig")).checkpoint()
     bands = sig.select("rep", F.posexplode(F.array(*[
         F.xxhash64(F.slice("sig", b * ROWS + 1, ROWS)) for b in range(BANDS)])).alias("band", "bucket"))
     a, b = bands.alias("a"), bands.alias("b")

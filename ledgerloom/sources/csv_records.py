@@ -156,7 +156,9 @@ def parse_records(lines: DataFrame, export_info: DataFrame) -> DataFrame:
     chunk_info = chunk_keys.join(export_info, "export_id", "left")
     extra = [c for c in export_info.columns if c != "export_id"]
     with_info = lines.join(chunk_info, ["export_id", "chunk"], "left")
-    coded = with_info.withColumn("_code", transition_code(F.col("raw_line"), F.col("delimiter")))
+    # The header ends with its line, even if a quote in it stays open.
+    coded = with_info.withColumn("_code", F.when(F.col("line_no") == F.col("header_line_no"), F.lit(TO_OUT))
+                                 .otherwise(transition_code(F.col("raw_line"), F.col("delimiter"))))
     stated = quote_state_before(coded, "export_id", "line_no", "_code", "_in_before")
     stated = stated.withColumn("_in_after", apply_code(F.col("_code"), F.col("_in_before")))
     stated = stated.withColumn("_start", ~F.col("_in_before")).withColumn(
