@@ -315,5 +315,16 @@ def score_records(df: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFra
     return staged.withColumn("needs_review", F.size("review_reasons") > 0)
 
 
+def triage_summary(outcomes: DataFrame, threshold: float) -> DataFrame:
+    """One row of counts over scored documents, of which those with an ``error`` failed."""
+    passed, review = F.col("error").isNull(), F.col("needs_review")
+    return outcomes.agg(
+        F.count_if(passed).alias("extracted"),
+        F.count_if(passed & review).alias("needs_review"),
+        F.count_if(passed & ~review).alias("auto_approved"),
+        F.count_if(~passed).alias("failed"),
+    ).withColumn("review_threshold", F.lit(float(threshold)))
+
+
 RECORD_COLUMNS = ["invoice_number", "invoice_date", "vendor", "currency", "total", "line_items"]
 SCORE_COLUMNS = ["confidence", "field_confidence", "needs_review", "review_reasons"]

@@ -78,6 +78,11 @@ def _issue(column: str, problem: Column | str, action: str) -> Column:
     )
 
 
+def duplicate_issue() -> Column:
+    """The log entry of a record removed as a repeated order."""
+    return _issue("(row)", "duplicate order", "removed (kept first occurrence)")
+
+
 def _quoted(prefix: str, value: Column, suffix: str = "'") -> Column:
     return F.concat(F.lit(prefix + "'"), value, F.lit(suffix))
 
@@ -341,10 +346,8 @@ class SalesRun:
         dups = global_offsets(dups, input_order(), "_one", "_base")
         dup_rows = dups.crossJoin(F.broadcast(total_rules)).select(
             (F.col("_rule_total") + F.col("_base") + 1).cast("long").alias("seq"),
-            "export_id", "record_no", "source_file", "row_id",
-            F.lit("(row)").alias("column"), F.lit("duplicate order").alias("problem"),
-            F.lit("removed (kept first occurrence)").alias("action"),
-        )
+            "export_id", "record_no", "source_file", "row_id", duplicate_issue().alias("_issue"),
+        ).select("seq", "export_id", "record_no", "source_file", "row_id", "_issue.*")
         return rule_rows.unionByName(dup_rows)
 
     def summary(self) -> DataFrame:
@@ -370,6 +373,25 @@ class SalesRun:
         )
 
 
+ORDER_COLUMNS = ["order_id", "export_id", "record_no", "order_date", "customer_name", "product", "quantity",
+                 "unit_price_usd", "line_total_usd", "country", "received_at"]
+
+
+def merge_orders(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
+    """The orders table after a delivery: new order ids are added, known ones take their latest version.
+
+    Both frames hold ``ORDER_COLUMNS``; ``current`` is None before the first delivery. The version
+    with the latest ``received_at``, then the larger ``export_id`` and ``record_no``, wins, so
+    deliveries may be merged in any order. Rows with a blank order id take no part.
+    """
+    versions = delivered.where(F.col("order_id") != "(blank)").select(*ORDER_COLUMNS)
+    if current is not None:
+        versions = current.select(*ORDER_COLUMNS).unionAll(versions)
+    latest = versions.groupBy("order_id").agg(
+        F.max_by(F.struct(*ORDER_COLUMNS[1:]), F.struct("received_at", "export_id", "record_no")).alias("_latest"))
+    return latest.select("order_id", "_latest.*")
+
+
 def money_sum(x: Column) -> Column:
     """Exact decimal sum of cent amounts (nulls as 0), as a double."""
     return F.coalesce(F.sum(x.cast("decimal(38,2)")), F.lit(0).cast("decimal(38,2)")).cast("double")

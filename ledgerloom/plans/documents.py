@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import documents as D
-from ledgerloom.sources.tables import Tables
+from ledgerloom.session import checkpoint_root
+from ledgerloom.sources.tables import SharedResults, Tables
 
-_CACHE: dict[tuple[int, str], DataFrame] = {}
+_EXTRACTED = SharedResults("inbox_documents")
+_REPLIES = SharedResults("model_replies")
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).inbox_documents.select("doc_id", "source_file", "received_at", "text")
 
 
-def extracted(spark: SparkSession, root: str) -> DataFrame:
-    """Rule-based record, gate error and scores of every document, computed once per session."""
-    key = (id(spark), root)
-    if key not in _CACHE:
-        from ledgerloom.session import checkpoint_root
-
+def extracted(spark: SparkSession, root: str, threshold: float = D.REVIEW_THRESHOLD) -> DataFrame:
+    """Rule-based record, gate error and scores of every document, computed once until the inbox changes."""
+    def build() -> DataFrame:
         checkpoint_root(spark)
         recs = D.extract_invoices(_docs(spark, root))
         recs = recs.withColumn("error", D.gate_typed(recs))
-        scored = D.score_records(recs).drop("text")
-        _CACHE[key] = scored.checkpoint(eager=True)
-    return _CACHE[key]
+        return D.score_records(recs, threshold).drop("text").checkpoint(eager=True)
+
+    return _EXTRACTED.get(spark, root, build, threshold)
 
 
 def extract_labeled_fields(spark, root):
@@ -100,13 +99,7 @@ def invoice_failures(spark, root):
 
 
 def invoice_triage_summary(spark, root, threshold: float = D.REVIEW_THRESHOLD):
-    e = extracted(spark, root)
-    return e.agg(
-        F.count_if(F.col("error").isNull()).alias("extracted"),
-        F.count_if(F.col("error").isNull() & F.col("needs_review")).alias("needs_review"),
-        F.count_if(F.col("error").isNull() & ~F.col("needs_review")).alias("auto_approved"),
-        F.count_if(F.col("error").isNotNull()).alias("failed"),
-    ).withColumn("review_threshold", F.lit(float(threshold)))
+    return D.triage_summary(extracted(spark, root, threshold), threshold)
 
 
 def build_prompts(spark, root):
@@ -167,21 +160,15 @@ def validate_invoice_json(spark, root):
     return r.select("reply_id", "doc_id", gate.alias("error"))
 
 
-_REPLY_CACHE: dict[tuple[int, str], DataFrame] = {}
-
-
 def _reply_outcomes(spark, root) -> DataFrame:
-    """Every reply with its salvage and gate errors, materialised once per session."""
-    key = (id(spark), root)
-    if key not in _REPLY_CACHE:
-        from ledgerloom.session import checkpoint_root
-
+    """Every reply with its salvage and gate errors, computed once until the replies change."""
+    def build() -> DataFrame:
         checkpoint_root(spark)
         r = _replies(spark, root)
         r = r.withColumn("gate_error", F.when(F.col("salvage_error").isNull(), D.gate_variant(F.col("json_obj"))))
-        r = r.withColumn("no_response", F.col("response").isNull()).drop("response")
-        _REPLY_CACHE[key] = r.checkpoint(eager=True)
-    return _REPLY_CACHE[key]
+        return r.withColumn("no_response", F.col("response").isNull()).drop("response").checkpoint(eager=True)
+
+    return _REPLIES.get(spark, root, build)
 
 
 def model_reply_failure_rates(spark, root):
@@ -198,9 +185,9 @@ def model_reply_failure_rates(spark, root):
     return counts.join(totals, "model").select("model", "stage", "replies", (F.col("replies") / F.col("_all")).alias("share"))
 
 
-def process_model_replies(spark, root):
-    """Every document triaged from its latest model reply."""
-    docs = _docs(spark, root).select("doc_id")
+def scored_replies(spark, root, threshold: float = D.REVIEW_THRESHOLD) -> DataFrame:
+    """Every document with the record, scores and ``error`` of its latest model reply."""
+    docs = _docs(spark, root).select("doc_id", "source_file")
     r = _reply_outcomes(spark, root)
     latest = r.join(docs, "doc_id", "left_semi").groupBy("doc_id").agg(
         F.max_by(F.struct("reply_id", "salvage_error", "gate_error", "json_obj"),
@@ -211,13 +198,18 @@ def process_model_replies(spark, root):
     staged = j.withColumn("error", error).withColumn("reply_id", F.col("_r.reply_id"))
     staged = staged.withColumns({k: F.when(F.col("error").isNull(), v)
                                  for k, v in D.record_from_variant(F.col("_r.json_obj")).items()})
-    scored = D.score_records(staged)
-    status = F.when(F.col("error").isNotNull(), F.lit("failed")).when(
-        F.col("needs_review"), F.lit("needs_review")).otherwise(F.lit("auto_approved"))
-    return scored.select(
+    return D.score_records(staged, threshold).drop("_r")
+
+
+def process_model_replies(spark, root):
+    """Every document triaged from its latest model reply."""
+    passed = F.col("error").isNull()
+    status = F.when(~passed, F.lit("failed")).when(F.col("needs_review"), F.lit("needs_review")).otherwise(
+        F.lit("auto_approved"))
+    return scored_replies(spark, root).select(
         "doc_id", "reply_id", status.alias("status"), "error",
-        F.when(F.col("error").isNull(), F.col("confidence")).alias("confidence"),
-        F.when(F.col("error").isNull(), F.col("needs_review")).alias("needs_review"),
+        F.when(passed, F.col("confidence")).alias("confidence"),
+        F.when(passed, F.col("needs_review")).alias("needs_review"),
     )
 
 

@@ -2,40 +2,45 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.sales import CLEAN_COLUMNS
+from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.documents import REVIEW_THRESHOLD, triage_summary
 from ledgerloom.plans import documents as doc
-from ledgerloom.plans import sales
+from ledgerloom.plans import listings, sales
 from ledgerloom.session import scratch_path
-from ledgerloom.sinks.files import write_csv, write_parquet
+from ledgerloom.sinks.files import write_csv, write_json_lines, write_parquet
 from ledgerloom.sources.tables import Tables
 
 # ---------------------------------------------------------------- sinks
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+
+
+def _row_counts(label: str, tables: dict[str, DataFrame]) -> DataFrame:
+    return _union([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias(label), "rows")
+                   for name, df in tables.items()])
+
+
 def write_clean_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write clean rows, and rejected rows when there are any, as CSV folders."""
+    """Write clean rows, and rejected rows when there are any, as CSV folders; returns the rows read back."""
     run = sales.sales_run(spark, root)
     base = out or scratch_path(spark, "sales-csv")
-    clean = run.clean.drop("export_id", "record_no")
-    rejected = run.rejected_rows.drop("export_id", "record_no")
-    written = []
-    write_csv(clean, f"{base}/clean")
-    written.append(("clean", f"{base}/clean"))
-    if rejected.limit(1).count() > 0:
-        write_csv(rejected, f"{base}/rejected")
-        written.append(("rejected", f"{base}/rejected"))
-    frames = [
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-        .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(kind).alias("kind"), "rows")
-        for kind, path in written
-    ]
-    out_df = frames[0]
-    for f in frames[1:]:
-        out_df = out_df.unionByName(f)
-    return out_df
+    tables = {"clean": run.clean}
+    if not run.rejected_rows.isEmpty():
+        tables["rejected"] = run.rejected_rows
+    for name, df in tables.items():
+        write_csv(df.drop("export_id", "record_no"), f"{base}/{name}")
+    return _row_counts("kind", {name: _read_csv(spark, f"{base}/{name}") for name in tables})
 
 
 def write_sales_audit_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -52,12 +57,48 @@ def write_sales_audit_tables(spark: SparkSession, root: str, out: str | None = N
     }
     for name, df in tables.items():
         write_parquet(df, f"{base}/{name}")
-    frames = [spark.read.parquet(f"{base}/{n}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("name"), "rows")
-              for n in tables]
-    out_df = frames[0]
-    for f in frames[1:]:
-        out_df = out_df.unionByName(f)
-    return out_df
+    return _row_counts("name", {name: spark.read.parquet(f"{base}/{name}") for name in tables})
+
+
+def write_products_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the products of allowed pages as JSON lines (nulls kept); returns the object count read back."""
+    target = out or scratch_path(spark, "products-json")
+    write_json_lines(listings.scrape_listings(spark, root), target)
+    return spark.read.text(target).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def write_products_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the products of allowed pages as CSV with a header; returns the row count read back."""
+    target = out or scratch_path(spark, "products-csv")
+    write_csv(listings.scrape_listings(spark, root), target)
+    return _read_csv(spark, target).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _write_outcomes(outcomes: DataFrame, threshold: float, base: str) -> DataFrame:
+    """Write scored documents as JSON lines: extracted, those that need review, failed ones, and a summary."""
+    passed = outcomes.where(F.col("error").isNull()).select(*doc.PROCESSED_COLUMNS)
+    tables = {
+        "extracted": passed,
+        "needs_review": passed.where("needs_review"),
+        "failed": outcomes.where(F.col("error").isNotNull()).select("doc_id", "source_file", "error"),
+        "summary": triage_summary(outcomes, threshold),
+    }
+    for name, df in tables.items():
+        write_json_lines(df, f"{base}/{name}")
+    return _row_counts("name", {name: outcomes.sparkSession.read.text(f"{base}/{name}") for name in tables})
+
+
+def write_invoice_outcomes(spark: SparkSession, root: str, out: str | None = None,
+                           threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+    """Write what the extraction rules made of every inbox document; returns the rows of each output."""
+    return _write_outcomes(doc.extracted(spark, root, threshold), threshold, out or scratch_path(spark, "invoices"))
+
+
+def write_reply_outcomes(spark: SparkSession, root: str, out: str | None = None,
+                         threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+    """Write what the latest model reply gave for every inbox document; returns the rows of each output."""
+    scored = doc.scored_replies(spark, root, threshold).checkpoint()
+    return _write_outcomes(scored, threshold, out or scratch_path(spark, "replies"))
 
 
 # ---------------------------------------------------------------- entity resolution
@@ -66,40 +107,28 @@ def write_sales_audit_tables(spark: SparkSession, root: str, out: str | None = N
 def customer_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Connected components of records linked by e-mail or customer-name key.
 
-    The graph is bipartite (record - key), so a key shared by a huge number of
-    records is one node with many edges rather than all record pairs. Labels
-    (input ranks) propagate by alternating min-aggregates over the edges until
-    nothing changes; each round is checkpointed to keep plans small.
+    Each record is linked to the smallest input rank that has the same e-mail, and to the smallest
+    with the same name key. A key shared by a huge number of records thus gives one link a record,
+    not all pairs.
     """
     from ledgerloom.functions.text import with_match_key
     from ledgerloom.operators.prefix import global_offsets
     from ledgerloom.operators.sales import input_order
-    from ledgerloom.session import checkpoint_root
 
-    checkpoint_root(spark)
     run = sales.sales_run(spark, root)
     recs = run.cleaned.select("export_id", "record_no", "source_file", F.lower("email").alias("email"),
                               "customer_name", F.lit(1).cast("long").alias("_one"))
     recs = global_offsets(recs, input_order(), "_one", "_before").withColumn("rank", F.col("_before") + 1)
     recs = with_match_key(recs, "customer_name", "name_key")
-    edges = recs.select("rank", F.concat(F.lit("e:"), "email").alias("node")).where(F.col("email") != "").unionByName(
-        recs.select("rank", F.concat(F.lit("n:"), "name_key").alias("node")).where(F.col("name_key") != "")
-    ).checkpoint(eager=True)
-    labels = recs.select("rank", F.col("rank").alias("label")).checkpoint(eager=True)
-    while True:
-        node_label = edges.join(labels, "rank").groupBy("node").agg(F.min("label").alias("nlabel"))
-        pulled = edges.join(node_label, "node").groupBy("rank").agg(F.min("nlabel").alias("pulled"))
-        new = labels.join(pulled, "rank", "left").select(
-            "rank", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-            (F.coalesce(F.col("pulled"), F.col("label")) < F.col("label")).alias("_changed"))
-        new = new.checkpoint(eager=True)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    out = recs.select("export_id", "record_no", "rank").join(labels, "rank").join(sizes, "label")
-    return out.select("export_id", "record_no", F.col("label").alias("cluster"), "size")
+    keys = recs.select("rank", F.explode(F.array(
+        F.when(F.col("email") != "", F.concat(F.lit("email:"), "email")),
+        F.when(F.col("name_key") != "", F.concat(F.lit("name:"), "name_key")))).alias("key")).where("key IS NOT NULL")
+    first = keys.groupBy("key").agg(F.min("rank").alias("b"))
+    labels = connected_components(keys.join(first, "key").select(F.col("rank").alias("a"), "b"))
+    out = recs.select("export_id", "record_no", "rank").join(labels.withColumnRenamed("node", "rank"), "rank", "left")
+    out = out.withColumn("cluster", F.coalesce("component", "rank"))
+    sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return out.join(sizes, "cluster").select("export_id", "record_no", "cluster", "size")
 
 
 # ---------------------------------------------------------------- near duplicates

@@ -81,9 +81,14 @@ def denied_pages(spark, root):
 
 
 def _allowed_products(spark, root) -> DataFrame:
-    allowed = page_decisions(spark, root).where(F.col("allowed")).select("page_id")
-    pages = _ok_pages(spark, root).join(allowed, "page_id", "left_semi")
-    return L.normalize_products(L.extract_product_elements(pages))
+    """Products of the pages that robots rules allow.
+
+    Each page row meets the rules of its origin directly, so Spark broadcasts the small rule table
+    and the HTML stays where it was read. Denied pages are dropped before their HTML is parsed.
+    """
+    pages = _ok_pages(spark, root).select("page_id", "url", "html")
+    allowed = L.robots_decisions(pages, _rules(spark, root)).where("allowed")
+    return L.normalize_products(L.extract_product_elements(allowed))
 
 
 def scrape_listings(spark, root):
@@ -92,12 +97,12 @@ def scrape_listings(spark, root):
 
 
 def latest_listing_snapshot(spark, root):
-    allowed = page_decisions(spark, root).where(F.col("allowed")).select("page_id")
-    ok = _ok_pages(spark, root).join(allowed, "page_id", "left_semi")
-    newest = ok.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
-    pages = ok.join(newest.select("page_id"), "page_id", "left_semi")
-    prods = L.normalize_products(L.extract_product_elements(pages))
-    return prods.select("page_url", *PRODUCT_COLUMNS)
+    """Products of each URL's newest allowed fetch."""
+    pages = _ok_pages(spark, root).select("page_id", "url", "fetched_at")
+    allowed = L.robots_decisions(pages, _rules(spark, root)).where("allowed")
+    newest = allowed.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    products = _allowed_products(spark, root).join(newest.select("page_id"), "page_id", "left_semi")
+    return products.select("page_url", *PRODUCT_COLUMNS)
 
 
 def stock_share_by_host(spark, root):
@@ -123,13 +128,3 @@ def listing_price_history(spark, root):
     obs = obs.withColumn("old_price", F.lag("price").over(w))
     return obs.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price"))).select(
         "url", "page_id", "fetched_at", "old_price", F.col("price").alias("new_price"))
-
-
-def write_products_json(spark, root, out: str | None = None):
-    """Write scrape_listings as JSON lines (nulls kept); returns the object count read back."""
-    from ledgerloom.session import scratch_path
-    from ledgerloom.sinks.files import write_json_lines
-
-    target = out or scratch_path(spark, "products-json")
-    write_json_lines(scrape_listings(spark, root), target)
-    return spark.read.text(target).agg(F.count(F.lit(1)).alias("rows"))

@@ -11,22 +11,19 @@ from ledgerloom.functions.numbers import parse_amount_unrounded, parse_quantity,
 from ledgerloom.functions.dates import parse_sales_date
 from ledgerloom.functions.text import title_case
 from ledgerloom.operators.prefix import global_offsets
-from ledgerloom.operators.sales import CANONICAL, CLEAN_COLUMNS, SalesRun, input_order, money_sum
-from ledgerloom.sources.tables import Tables
+from ledgerloom.operators.sales import CANONICAL, CLEAN_COLUMNS, SalesRun, input_order, merge_orders, money_sum
+from ledgerloom.sources.tables import SharedResults, Tables
 
 
-_RUNS: dict[tuple[int, str], SalesRun] = {}
+_RUNS = SharedResults("sales_export_lines", "sales_exports", "header_aliases", "country_aliases", "fx_rates")
 
 
 def sales_run(spark: SparkSession, root: str) -> SalesRun:
-    """The cleaning run over the tables in ``root``, shared by all queries of a session.
+    """The cleaning run over the tables in ``root``, shared by all queries until a table changes.
 
     Its persisted stages are computed once and read by every output.
     """
-    key = (id(spark), root)
-    if key not in _RUNS:
-        _RUNS[key] = SalesRun.from_tables(Tables(spark, root))
-    return _RUNS[key]
+    return _RUNS.get(spark, root, lambda: SalesRun.from_tables(Tables(spark, root)))
 
 
 def detect_delimiters(spark: SparkSession, root: str) -> DataFrame:
@@ -310,10 +307,5 @@ def resent_export_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_clean_orders(spark: SparkSession, root: str) -> DataFrame:
     """Current clean order per order id: the latest delivery wins."""
-    run = sales_run(spark, root)
-    a = run.annotated.where((F.col("status") == "clean") & (F.col("order_id") != "(blank)"))
-    latest = a.groupBy("order_id").agg(
-        F.max_by(F.struct("export_id", "record_no", "order_date", "customer_name", "product", "quantity",
-                          "unit_price_usd", "line_total_usd", "country"),
-                 F.struct("received_at", "export_id", "record_no")).alias("_w"))
-    return latest.select("order_id", "_w.*")
+    delivered = sales_run(spark, root).annotated.where(F.col("status") == "clean")
+    return merge_orders(None, delivered).drop("received_at")
