@@ -1,113 +1,125 @@
-"""Score documents by cross-entropy difference between two character n-gram models.
+"""Score documents by cross-entropy difference between two models of words and word pairs.
 
-A target model learns from chosen documents and a background model from all of them, in the
-same way and over one shared vocabulary: the most frequent characters of the corpus, and one
-symbol for all others. A document's score is the mean, over its characters, of the background
-model's log-probability minus the target model's; low scores mean text like the target.
+A target model learns from chosen documents and a background model from all of them, over the
+whole vocabulary of the corpus. Words are runs of letters and digits; other characters, and
+those of scripts without spaces, stand alone, so that no character is lost. Counts stay in
+Spark tables that grow with the corpus, and texts meet them in a join on 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.llm.batches import by_bytes
+from ledgerloom.llm.shingles import mix
 from ledgerloom.llm.word_encoder import strings
 from ledgerloom.session import checkpoint_root
 
-#: Symbols and order bound the models: 64**4 n-grams, 64 MB as one table of differences.
-SYMBOLS, ORDER = 64, 4
-#: Weight of the shorter context in each estimate.
-PRIOR = 4.0
-
-
-def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of all texts in a row, and the length of each."""
-    return (np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<u4"),
-            np.array([len(t) for t in texts], dtype=np.int64))
-
-
-def _ngrams(texts: list[str], symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram number that ends at every character; texts begin as after spaces unknown to the model."""
-    points, lengths = _characters(texts)
-    own = symbol[points].astype(np.int64)
-    since = np.arange(len(own)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out = own.copy()
-    for back in range(1, ORDER):
-        past = np.zeros_like(own)
-        past[back:] = own[:-back]
-        past[since < back] = 0
-        out += past * SYMBOLS**back
-    return out, lengths
-
-
-def _log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of each n-gram's last symbol after the others, with shorter contexts as priors."""
-    p = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**order).sum(axis=0, dtype=np.float32).reshape(-1, SYMBOLS)
-        lower = p if order == 1 else np.tile(p, (SYMBOLS, 1))
-        p = (seen + np.float32(PRIOR) * lower.astype(np.float32)) / (seen.sum(axis=1, keepdims=True) + np.float32(PRIOR))
-    return np.log(p).reshape(-1)
+#: Thai to Tibetan, Myanmar, Khmer, kana, and Han characters are words of their own.
+_WORD = re.compile("[^\\W฀-࿿က-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003ffff]+|\\S")
+#: Share of the background model in the target model, so that no word is impossible there.
+BACKGROUND_SHARE = 0.5
+#: Target ids up to which they go to all executors, so that no text is shuffled.
+BROADCAST_IDS = 2_000_000
+#: Word hashes that a task remembers.
+REMEMBERED = 1_000_000
+
+
+class _Hashes(dict):
+    def __missing__(self, word: str) -> int:
+        self[word] = value = int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest())
+        return value
+
+
+def _ngrams(texts: list[str], hashes: _Hashes) -> Iterator[np.ndarray]:
+    """For each text, the hashes of its words (even numbers) and of its pairs of neighbouring words (odd numbers)."""
+    if len(hashes) > REMEMBERED:
+        hashes.clear()
+    one = np.uint64(1)
+    for text in texts:
+        words = np.array([hashes[w] for w in _WORD.findall(text)], dtype=np.uint64)
+        pairs = mix(words[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[1:])
+        yield np.concatenate((words & ~one, pairs | one)).view(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each n-gram in all texts and in target texts; numbers 0 and 1 stand for all words and all pairs."""
+    hashes = _Hashes()
+    for batch in by_bytes(batches, "text"):
+        found = list(_ngrams(strings(batch.column("text")), hashes))
+        wanted = np.repeat(batch.column("wanted").to_numpy(zero_copy_only=False), [len(x) for x in found])
+        every = np.concatenate(found)
+        ngram, place = np.unique(every, return_inverse=True)
+        for numbers, at in ((ngram, place), (np.array([0, 1]), every & 1)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers), pa.array(np.bincount(at, minlength=len(numbers))),
+                 pa.array(np.bincount(at[wanted], minlength=len(numbers)))], ["ngram", "n_all", "n_target"])
+
+
+def _list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct n-grams, and one row without occurrences that carries its id and length."""
+    hashes = _Hashes()
+    for batch in by_bytes(batches, "text", 1 << 20):
+        texts = strings(batch.column("text"))
+        row = batch.column("row").to_numpy()
+        found = [np.unique(x, return_counts=True) for x in _ngrams(texts, hashes)]
+        sizes = [len(x) for x, _ in found]
+        at = np.concatenate((np.arange(len(row)), np.repeat(np.arange(len(row)), sizes)))
+        rest = sum(sizes)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(row[at]), batch.column("wanted").take(pa.array(at)),
+             pa.array(np.concatenate((mix(row.view(np.uint64)).view(np.int64), *(x for x, _ in found)))),
+             pa.array(np.concatenate((np.zeros(len(row), dtype=np.int64), *(n for _, n in found)))),
+             pa.concat_arrays([batch.column("doc"), pa.nulls(rest, batch.column("doc").type)]),
+             pa.array(np.concatenate(([len(t) for t in texts], np.zeros(rest))).astype(np.int64))],
+            ["row", "wanted", "ngram", "n", "doc", "n_characters"])
+
+
+def _difference(n_words: tuple[int, int], n_pairs: tuple[int, int]) -> Column:
+    """Background minus target log-probability of an n-gram, from its occurrences in other texts; 0 if there are none."""
+    others = F.col("n_all") - F.col("n")
+    in_target = F.col("n_target") - F.when(F.col("wanted"), F.col("n")).otherwise(0)
+    scale = F.when(F.col("ngram") % 2 == 0, F.lit(n_words[0] / max(n_words[1], 1))).otherwise(F.lit(n_pairs[0] / max(n_pairs[1], 1)))
+    ratio = BACKGROUND_SHARE + (1 - BACKGROUND_SHARE) * scale * in_target / others
+    return F.when(others > 0, -F.log(ratio)).otherwise(0.0) if n_words[1] else F.lit(0.0)
 
 
 def score_by_cross_entropy(documents: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text; ``target`` lists the ids of the documents that the target model learns from.
 
-    Returns the id, ``n_characters``, and the mean ``difference`` (target minus background
-    loss per character) per input row. Null or empty texts score null. Without target documents
-    the target model knows nothing and favours no text. Other columns are ignored.
+    Returns the id, ``n_characters``, and ``difference`` per input row: the background model's
+    log-probability of the text's words and word pairs minus the target model's, per character.
+    Low scores mean text like the target. Both models leave out the text that they judge, so
+    n-grams that no other text has don't count. Null or empty texts score null. Without target
+    documents all others score 0. Other columns are ignored.
     """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
-    rows = documents.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
-    chosen = target.select(F.col(id_column).alias("doc"), F.lit(True).alias("wanted")).where("doc is not null").distinct()
-
-    def letters(batches: Iterator[pa.RecordBatch]):
-        counts = np.zeros(0x110000, dtype=np.int64)
-        for batch in by_bytes(batches, "text"):
-            counts += np.bincount(_characters(strings(batch.column("text")))[0], minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["point", "n"])
-
-    frequent = (rows.select("text").mapInArrow(letters, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "point").limit(SYMBOLS - 1).collect())
-    symbol = np.zeros(0x110000, dtype=np.uint8)
-    symbol[[r.point for r in frequent]] = np.arange(1, len(frequent) + 1)
-    symbol = spark.sparkContext.broadcast(symbol)
-
-    def count(batches: Iterator[pa.RecordBatch]):
-        counts = np.zeros(SYMBOLS**ORDER, dtype=np.int64)
-        for batch in by_bytes(batches, "text"):
-            found, _ = _ngrams(strings(batch.column("text")), symbol.value)
-            counts += np.bincount(found, minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["ngram", "n"])
-
-    def model(texts: DataFrame) -> np.ndarray:
-        found = texts.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(SYMBOLS**ORDER, dtype=np.float32)
-        counts[found.column("ngram").to_numpy()] = found.column("n").to_numpy()
-        return _log_probabilities(counts)
-
-    table = model(rows)
-    table -= model(rows.join(chosen, "doc", "left_semi"))
-    table = spark.sparkContext.broadcast(table.astype(np.float32))
-
-    def score(batches: Iterator[pa.RecordBatch]):
-        for batch in by_bytes(batches, "text"):
-            found, lengths = _ngrams(strings(batch.column("text")), symbol.value)
-            sums = np.concatenate(([0.0], np.cumsum(table.value[found], dtype=np.float64)))
-            ends = np.cumsum(lengths)
-            means = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(lengths), pa.array(means, mask=lengths == 0)],
-                                             [id_column, "n_characters", "difference"])
+    checkpoint_root(documents.sparkSession)
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc"),
+                            F.col(text_column).cast("string").alias("text"))
+    chosen = target.select(F.col(id_column).alias("doc"), F.lit(True).alias("wanted")).where("doc is not null").distinct().checkpoint()
+    if chosen.count() <= BROADCAST_IDS:
+        chosen = F.broadcast(chosen)
+    rows = rows.join(chosen, "doc", "left").select("row", "doc", "text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+
+    counts = (rows.select("text", "wanted").mapInArrow(_count, "ngram long, n_all long, n_target long").groupBy("ngram")
+              .agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")).where("n_all > 1 or ngram in (0, 1)").checkpoint())
+    totals = {r.ngram: (r.n_all, r.n_target) for r in counts.where("ngram in (0, 1)").collect()}
 
     kind = rows.schema["doc"].dataType
-    return rows.mapInArrow(score, T.StructType([T.StructField(id_column, kind), T.StructField("n_characters", T.LongType()),
-                                                T.StructField("difference", T.DoubleType())]))
+    fields = [("row", T.LongType()), ("wanted", T.BooleanType()), ("ngram", T.LongType()), ("n", T.LongType()), ("doc", kind),
+              ("n_characters", T.LongType())]
+    listed = rows.mapInArrow(_list_ngrams, T.StructType([T.StructField(*f) for f in fields]))
+    # Frequent n-grams have a row per text at most; Spark splits their partitions in this join.
+    judged = listed.join(counts.hint("merge"), "ngram", "left").withColumn(
+        "part", F.when((F.col("n") > 0) & F.col("n_all").isNotNull(), F.col("n") * _difference(totals.get(0, (0, 0)), totals.get(1, (0, 0)))))
+    return (judged.groupBy("row").agg(F.first("doc", ignorenulls=True).alias(id_column), F.max("n_characters").alias("n_characters"),
+                                      F.coalesce(F.sum("part"), F.lit(0.0)).alias("sum"))
+            .select(id_column, "n_characters", F.when(F.col("n_characters") > 0, F.col("sum") / F.col("n_characters")).alias("difference")))

@@ -42,6 +42,20 @@ def test_target_like_text_scores_lower(spark):
     assert score_by_cross_entropy(df.limit(0), df.select("doc_id").limit(0)).collect() == []
 
 
+def test_letters_of_rare_scripts_tell_texts_apart(spark):
+    rng = random.Random(0)
+    latin = "".join(map(chr, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7)]))
+    text = lambda letters, k, gap: gap.join("".join(rng.choices(letters, k=k)) for _ in range(80))
+    rows = [(i, text(latin, 5, " ")) for i in range(300)]
+    rows += [(1000 + i, text("абв" if i % 2 else "где", 3, " ")) for i in range(40)]
+    rows += [(2000 + i, text("天地人日月" if i % 2 else "山水火木土", 3, "")) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = score_by_cross_entropy(df, df.where("doc_id >= 1000 and doc_id % 4 = 1").select("doc_id")).collect()
+    score = {r.doc_id: r.difference for r in got}
+    for first in (1000, 2000):
+        assert max(score[i] for i in range(first + 3, first + 40, 4)) < min(score[i] for i in range(first, first + 40, 2))
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_documents_across_blocks(spark, tmp_path, block):
     files = {"a": [5, 6, 0, 0, 7, 7, 7, 7, 0], "b": [1, 2, 3, 4], "c": [], "d": [0], "e": [9, 0, 9]}
