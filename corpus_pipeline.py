@@ -29,22 +29,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where((F.col("_language") != UNKNOWN) & (F.col("_score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, the same for rows that repeat an id with its text; ids may repeat with other texts or be null."""
+    return docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text")))
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with nearly the same wording, keep the one with the smallest id."""
-    copies = ngram_jaccard_join(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of documents with nearly the same wording, keep the one with the smallest id, and of its repeated rows keep one."""
+    rows = with_key(docs)
+    kept = ngram_jaccard_join(rows, id_column="_key").where("component_id = _key").select("_key").distinct()
+    return rows.dropDuplicates(["_key"]).join(kept, "_key").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = with_key(docs)
+    leaks = find_benchmark_passages(rows, read_table(spark, sf_dir, "benchmark"), id_column="_key").select("_key").distinct()
+    return rows.join(leaks, "_key", "left_anti").select(docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the target weights ask for; a document chosen in several epochs appears as often."""
-    chosen = mix_sources(docs, mixing_weights(), domain=source_domain()).select("doc_id")
-    return docs.join(chosen, "doc_id").select(docs.columns)
+    rows = with_key(docs)
+    chosen = mix_sources(rows, mixing_weights(), domain=source_domain(), id_column="_key")
+    epochs = chosen.groupBy("_key").agg(F.collect_set("epoch").alias("_epochs"))
+    return rows.join(epochs, "_key").withColumn("_epoch", F.explode("_epochs")).select(docs.columns)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
