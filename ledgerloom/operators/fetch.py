@@ -1,10 +1,9 @@
 """Fetching queued URLs politely: grouped by host, paced, retried with back-off.
 
-Pacing is per host, so each host's URLs form one group handled in order by
-one Python worker (``applyInPandas``); different hosts fetch in parallel. The
-network client is the caller's ``transport`` (an object with
+Pacing is per host, so one Python worker handles a host's URLs in order and
+passes pages on as they come; different hosts fetch in parallel. The network client is the caller's ``transport`` (an object with
 ``get(url, timeout) -> (status, content_type, body_bytes)``), created once per
-group. Bodies are decoded with the declared charset, else UTF-8, replacing
+host. Bodies are decoded with the declared charset, else UTF-8, replacing
 bad bytes. Fetching is a side effect: write the result before reusing it.
 """
 
@@ -12,7 +11,7 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote, urlparse
 
 import pandas as pd
@@ -26,6 +25,10 @@ BACKOFF_S = 2.0
 BACKOFF_CAP_S = 10.0
 USER_AGENT = "listingbot/1.0 (+catalogue monitoring)"
 
+#: Fetched pages that a worker holds before it passes them on.
+HELD_PAGES, HELD_CHARACTERS = 1000, 8 << 20
+
+COLUMNS = ["target_id", "url", "http_status", "html", "attempts", "error"]
 FETCH_SCHEMA = "target_id bigint, url string, http_status int, html string, attempts int, error string"
 
 
@@ -55,27 +58,34 @@ def fetch_pages(targets: DataFrame, transport_factory: Callable[[], object], pau
     """``target_id, url`` in; one page row per target out (html or error, attempts)."""
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1))
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        transport = transport_factory()
-        out = []
-        for tid, url in zip(group["target_id"], group["url"]):
-            status, html, err, n = None, None, None, 0
-            for n in range(1, attempts + 1):
-                try:
-                    status, ctype, body = transport.get(url, timeout_s)
-                    if status >= 400:
-                        raise IOError(f"HTTP {status}")
-                    html, err = decode_body(body, ctype), None
-                    break
-                except Exception as exc:  # every failure is retried, then reported on the row
-                    err = f"{type(exc).__name__}: {exc}"
-                    html = None
-                    if n < attempts and backoff_s > 0:
-                        time.sleep(min(backoff_s ** n, BACKOFF_CAP_S))
-            out.append((tid, url, status, html, n, err))
-            if pause_s > 0:
-                time.sleep(pause_s)
-        return pd.DataFrame(out, columns=["target_id", "url", "http_status", "html", "attempts", "error"])
-
-    return targets.withColumn("_host", host).groupBy("_host").applyInPandas(
-        lambda g: run(g.sort_values("target_id")), FETCH_SCHEMA)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        transport, current, out, size = None, None, [], 0
+        for batch in batches:
+            for tid, url, name in zip(batch["target_id"], batch["url"], batch["_host"]):
+                if transport is None or name != current:
+                    transport, current = transport_factory(), name
+                status, html, err, n = None, None, None, 0
+                for n in range(1, attempts + 1):
+                    try:
+                        status, ctype, body = transport.get(url, timeout_s)
+                        if status >= 400:
+                            raise IOError(f"HTTP {status}")
+                        html, err = decode_body(body, ctype), None
+                        break
+                    except Exception as exc:  # every failure is retried, then reported on the row
+                        err = f"{type(exc).__name__}: {exc}"
+                        html = None
+                        if n < attempts and backoff_s > 0:
+                            time.sleep(min(backoff_s ** n, BACKOFF_CAP_S))
+                out.append((tid, url, status, html, n, err))
+                size += len(html or "")
+                if pause_s > 0:
+                    time.sleep(pause_s)
+                if size >= HELD_CHARACTERS or len(out) >= HELD_PAGES:
+                    yield pd.DataFrame(out, columns=COLUMNS)
+                    out, size = [], 0
+        if out:
+            yield pd.DataFrame(out, columns=COLUMNS)
+
+    return (targets.select("target_id", "url", host.alias("_host")).repartition("_host")
+            .sortWithinPartitions("_host", "target_id").mapInPandas(run, FETCH_SCHEMA))
