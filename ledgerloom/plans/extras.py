@@ -281,11 +281,14 @@ def apply_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch every robots-allowed queued URL with the offline transport (local files only)."""
+    """Fetch every robots-allowed queued URL: web pages from recorded responses, local files from disk."""
     from ledgerloom.operators.fetch import LocalFileTransport, fetch_pages as fetch
     from ledgerloom.operators.listings import robots_decisions, robots_rules
+    from ledgerloom.operators.replay import replay_pages
 
     t = Tables(spark, root)
     targets = robots_decisions(t.crawl_targets.select("target_id", "url"), robots_rules(t.robots_files))
     allowed = targets.where(F.col("allowed")).select("target_id", "url")
-    return fetch(allowed, LocalFileTransport, pause_s=0.0, backoff_s=0.0)
+    remote = F.coalesce(F.col("url").rlike("(?i)^https?://"), F.lit(False))
+    local = fetch(allowed.where(~remote), LocalFileTransport, pause_s=0.0, backoff_s=0.0)
+    return replay_pages(allowed.where(remote), t.stored_responses).unionByName(local)
