@@ -3,12 +3,13 @@
 A page's text is grouped by the path of block tags from the root to it. Paths of an article
 hold much text per occurrence and punctuate it; menus and labels do neither. Both ratios are
 smoothed over the page's neighbouring blocks and multiplied. Paths above a threshold mark
-the container that holds most of the content, and the container's other paths (headings,
+the container that holds the content, and the container's other paths (headings,
 short paragraphs) belong to the text as well.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from html.parser import HTMLParser
 
@@ -43,6 +44,8 @@ NAMED_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.IGN
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 #: A tag that the end of a truncated page cuts off.
 _CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
+#: Elements that can hold a whole article.
+SECTIONS = frozenset("section div body td".split())
 #: Content paths reach at least this share of the page's best path.
 THRESHOLD = 0.1
 
@@ -130,18 +133,21 @@ def main_text(html: str | None) -> str:
     ratio = np.bincount(path, fused) / count
     content = (ratio >= THRESHOLD * ratio.max())[path]
 
-    # The container: the deepest path that holds at least half of the content paths' text.
+    # The deepest path that holds at least half of the content paths' text tells whether the page marks its article.
     held: dict[tuple[str, ...], float] = {}
     for (p, _, _), n in zip(blocks, length * content, strict=True):
         for depth in range(len(p) + 1):
             held[p[:depth]] = held.get(p[:depth], 0) + n
     container = max((p for p, n in held.items() if 2 * n >= held[()]), key=len)
-    if container and container[-1] not in ("article", "main", "section", "div", "body", "td"):
-        container = container[:-1]
-    for tag in ("article", "main"):
-        if tag in container:
-            container = container[: container.index(tag) + 1]
-            break
+    marked = next((tag for tag in ("article", "main") if tag in container), None)
+    if marked:
+        container = container[: container.index(marked) + 1]
+    else:
+        # Otherwise the container holds all content paths, apart from lists of links.
+        found = [p for (p, text, linked), good in zip(blocks, content, strict=True) if good and 2 * linked <= len(text)]
+        container = tuple(os.path.commonprefix(found or [p for (p, _, _), good in zip(blocks, content, strict=True) if good]))
+        while container and container[-1] not in SECTIONS:
+            container = container[:-1]
     return "\n".join(text for (p, text, linked), good in zip(blocks, content, strict=True)
                      if p[: len(container)] == container and (good or 2 * linked <= len(text)))
 

@@ -20,6 +20,9 @@ COMMENT = "I read this article twice, and I must say, it is wrong. "
      f"Title\n{(SENTENCE * 3).strip()}\none\ntwo"),
     (f"<body><div><a href=/>Home</a> <a href=/a>News</a></div><div><div><h2>Head</h2><p>{SENTENCE * 2}</p><p>Short.</p><p>{SENTENCE}</p></div></div>"
      "<div><a href=/i>Imprint</a></div></body>", f"Head\n{(SENTENCE * 2).strip()}\nShort.\n{SENTENCE.strip()}"),
+    (f"<div><p>{SENTENCE}</p><div><p>{SENTENCE * 2}</p></div></div>", f"{SENTENCE.strip()}\n{(SENTENCE * 2).strip()}"),
+    (f"<body><div><p>{SENTENCE}</p><ul><li>{SENTENCE * 2}<li>{SENTENCE * 2}</ul><p>{SENTENCE}</p></div></body>",
+     "\n".join(x.strip() for x in (SENTENCE, SENTENCE * 2, SENTENCE * 2, SENTENCE))),
     (f"<article><p>{SENTENCE}<p>cut &eacute; <a hre", f"{SENTENCE.strip()}\ncut é"),
 ])
 def test_article_text(html, text):
