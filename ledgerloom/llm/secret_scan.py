@@ -1,6 +1,7 @@
 """Find secrets in texts, with a random forest that removes false findings.
 
-Long strings with digits are candidates. The forest judges each by its length, how its
+Long strings with digits are candidates, and so is every value that a name like ``password``
+or a header introduces, whatever its length and characters. The forest judges each by its length, how its
 characters follow one another, how much of it dictionary words cover, the text's path, and
 the neighbouring words. It learns from labelled findings.
 """
@@ -14,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,11 +27,31 @@ DICTIONARY = 2000
 #: Labelled findings that the forest learns from at most, drawn by hash.
 TRAINING = 50_000
 CANDIDATE, DIGIT = re.compile(r"[A-Za-z0-9+/_=.@:-]{12,}"), re.compile("[0-9]")
+#: What introduces a secret, in lower case: a name with ``=`` or ``:``, or an authorization scheme, and perhaps a quote.
+INTRODUCTION = (r"(?:(?:token|secret(?:[_-]?key)?|passw(?:or)?d|passphrase|pwd|credentials?|authorization|(?:api|access|private|auth)[_-]?key"
+                r"|(?<![a-z])key)(?:[_-]\w+)?[\"']?\s*(?:=>|:=|=|:)\s*[\"']?(?:(?:bearer|basic|token)\s+)?|\bbearer\s+)[\"']?")
+#: A value ends at its quote, or else at white space and the punctuation before it.
+NAMED = re.compile(INTRODUCTION + r"""(?:(?<=")(?:[^"\\\n]|\\.)+(?=")|(?<=')(?:[^'\\\n]|\\.)+(?=')|[^\s"']\S*?(?=["',;)}\]]*(?:\s|$)))""", re.IGNORECASE)
+_INTRODUCTION = re.compile(INTRODUCTION, re.IGNORECASE)
 #: Characters on either side of a candidate in which its neighbouring words are looked for.
 CONTEXT = 40
 NUMBERS = ["length", "digits", "upper", "letter_to_digit", "digit_to_letter", "same_kind", "hex", "covered"]
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Where a text's candidates start and end; a long string inside a named value's assignment is no candidate of its own."""
+    named = list(NAMED.finditer(text))
+    found = {(_INTRODUCTION.match(text, m.start()).end(), m.end()) for m in named}
+    inside = iter(named)
+    last = next(inside, None)
+    for m in CANDIDATE.finditer(text):
+        while last and last.end() < m.end():
+            last = next(inside, None)
+        if DIGIT.search(m[0]) and not (last and last.start() <= m.start()):
+            found.add(m.span())
+    return sorted(found)
+
+
 def find_candidates(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source") -> DataFrame:
     """Every string of a text that may be a secret: the id, ``path``, ``start``, ``candidate``, and the words ``before`` and ``after``.
 
@@ -40,8 +61,8 @@ def find_candidates(texts: DataFrame, id_column: str = "doc_id", text_column: st
 
     def run(batches):
         for batch in by_bytes(batches, "text"):
-            found = [(i, m.start(), m[0], text[max(0, m.start() - CONTEXT) : m.start()].lower(), text[m.end() : m.end() + CONTEXT].lower())
-                     for i, text in enumerate(strings(batch.column("text"))) for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
+            found = [(i, start, text[start:end], text[max(0, start - CONTEXT) : start].lower(), text[end : end + CONTEXT].lower())
+                     for i, text in enumerate(strings(batch.column("text"))) for start, end in _spans(text)]
             at, *others = zip(*found, strict=True) if found else [()] * 5
             kinds = (pa.int64(), pa.string(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(at, pa.int64())) for c in ("doc", "path")]
@@ -52,6 +73,13 @@ def find_candidates(texts: DataFrame, id_column: str = "doc_id", text_column: st
     return rows.mapInArrow(run, T.StructType(fields + [T.StructField(c, T.StringType()) for c in ("candidate", "before", "after")]))
 
 
+def certain_label() -> Column:
+    """1 for candidates that a name introduces and that are quoted or have digits, 0 for plain numbers and mail addresses, else null."""
+    named = F.col("before").rlike(INTRODUCTION + "$")
+    plain = F.col("candidate").rlike(r"^[\d.:/+-]+$|^[\w.+-]+@[\w-]+(\.[\w-]+)+$")
+    return F.when(named & (F.col("before").rlike("[\"']$") | F.col("candidate").rlike(r"\d")), 1).when(~named & plain, 0)
+
+
 def frequent_words(texts: DataFrame, text_column: str = "text") -> list[str]:
     """The dictionary, counted over all texts; never more than ``DICTIONARY`` words."""
     words = texts.select(F.explode(F.split(F.lower(F.col(text_column).cast("string")), r"[^\p{L}]+")).alias("word"))

@@ -8,7 +8,7 @@ import pytest
 from ledgerloom.llm import pivot_index
 from ledgerloom.llm.ngram_scoring import score_by_cross_entropy
 from ledgerloom.llm.pivot_index import top_inner_products
-from ledgerloom.llm.secret_scan import find_candidates, frequent_words, scan_secrets, train_secret_forest
+from ledgerloom.llm.secret_scan import certain_label, find_candidates, frequent_words, scan_secrets, train_secret_forest
 from ledgerloom.llm.separator_scan import count_document_tokens
 
 
@@ -85,3 +85,14 @@ def test_forest_drops_false_findings(spark):
     got = scan_secrets(found, train_secret_forest(learn, words), words).collect()
     assert sorted(r.doc_id for r in got) == list(range(0, 300, 3))
     assert find_candidates(df.limit(0)).collect() == []
+
+
+def test_named_values_are_candidates_whatever_their_form(spark):
+    # All credentials here are made up for the test.
+    texts = {'password = "hunter2"': ("hunter2", 1), '{"api_key": "abcdefghijklmnop"}': ("abcdefghijklmnop", 1),
+             "Authorization: Bearer abc.def-123\n": ("abc.def-123", 1), "password=hunter2abcdef, then": ("hunter2abcdef", 1),
+             "monkey: banana": None, "call 123456789012 now": ("123456789012", 0), "see 24be64439e3e49cf46b2 there": ("24be64439e3e49cf46b2", None),
+             "pwd: 'two words'": ("two words", 1)}
+    df = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = find_candidates(df).withColumn("label", certain_label()).collect()
+    assert sorted((r.doc_id, r.candidate, r.label) for r in got) == [(i, *x) for i, x in enumerate(texts.values()) if x]
