@@ -30,6 +30,8 @@ CANDIDATE, DIGIT = re.compile(r"[A-Za-z0-9+/_=.@:-]{12,}"), re.compile("[0-9]")
 #: What introduces a secret, in lower case: a name with ``=`` or ``:``, or an authorization scheme, and perhaps a quote.
 INTRODUCTION = (r"(?:(?:token|secret(?:[_-]?key)?|passw(?:or)?d|passphrase|pwd|credentials?|authorization|(?:api|access|private|auth)[_-]?key"
                 r"|(?<![a-z])key)(?:[_-]\w+)?[\"']?\s*(?:=>|:=|=|:)\s*[\"']?(?:(?:bearer|basic|token)\s+)?|\bbearer\s+)[\"']?")
+#: Every introduction holds one of these, so that most texts need no search for it.
+HINTS = ("token", "secret", "passw", "passphrase", "pwd", "credential", "authorization", "key", "bearer")
 #: A value ends at its quote, or else at white space and the punctuation before it.
 NAMED = re.compile(INTRODUCTION + r"""(?:(?<=")(?:[^"\\\n]|\\.)+(?=")|(?<=')(?:[^'\\\n]|\\.)+(?=')|[^\s"']\S*?(?=["',;)}\]]*(?:\s|$)))""", re.IGNORECASE)
 _INTRODUCTION = re.compile(INTRODUCTION, re.IGNORECASE)
@@ -40,7 +42,8 @@ NUMBERS = ["length", "digits", "upper", "letter_to_digit", "digit_to_letter", "s
 
 def _spans(text: str) -> list[tuple[int, int]]:
     """Where a text's candidates start and end; a long string inside a named value's assignment is no candidate of its own."""
-    named = list(NAMED.finditer(text))
+    lower = text.lower()
+    named = list(NAMED.finditer(text)) if any(w in lower for w in HINTS) else []
     found = {(_INTRODUCTION.match(text, m.start()).end(), m.end()) for m in named}
     inside = iter(named)
     last = next(inside, None)
