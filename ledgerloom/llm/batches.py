@@ -39,3 +39,16 @@ class Places(dict):
         self.new.append(word)
         self[word] = at = len(self)
         return at
+
+
+def matrix(column: pa.Array, width: int) -> np.ndarray:
+    """An Arrow column of number lists as rows of equal width: longer lists are cut, shorter ones end in zeros."""
+    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    flat = pc.fill_null(column.flatten().cast(pa.float64()), float("nan")).to_numpy(zero_copy_only=False)
+    if (sizes == width).all():
+        return flat.reshape(len(column), width)
+    out = np.zeros((len(column), width))
+    starts = np.cumsum(sizes) - sizes
+    for i, (a, n) in enumerate(zip(starts, np.minimum(sizes, width), strict=True)):
+        out[i, :n] = flat[a : a + n]
+    return out

@@ -12,9 +12,11 @@ from ledgerloom.llm.jaccard_join import ngram_jaccard_join
 from ledgerloom.llm.language_id import identify_languages, train_language_model
 from ledgerloom.llm.main_text import extract_main_text
 from ledgerloom.llm.mixing import mix_sources
+from ledgerloom.llm.neighbour_search import nearest_neighbours
 from ledgerloom.llm.ngram_scoring import score_by_cross_entropy
 from ledgerloom.llm.pivot_index import top_inner_products
 from ledgerloom.llm.token_files import read_token_files, write_token_files
+from ledgerloom.llm.whitening import fit_whitening, identity_error, whiten
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.tables import read_table
 
@@ -92,3 +94,25 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much every document reads like those that were labelled as good."""
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
     return score_by_cross_entropy(read_table(spark, root, "documents"), good)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's coordinates on the eight leading components, one row a component, with the fit's own error."""
+    vectors = read_table(spark, root, "embeddings")
+    fitted = fit_whitening(vectors)
+    rows = whiten(vectors, fitted)
+    if fitted is None:
+        shares, n, error = [], 0, 0.0
+    else:
+        shares = [float(v / fitted.total_variance) if fitted.total_variance else 0.0 for v in fitted.variances]
+        n, error = fitted.n, identity_error(rows, len(shares))
+    explained = F.array(*map(F.lit, shares)).cast("array<double>")
+    return rows.select("vec_id", F.expr("try_cast(deviation as bigint)").alias("deviation"),
+                       F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def nearest_by_cosine(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth vector."""
+    return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
