@@ -24,7 +24,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_sales_date
@@ -32,7 +32,8 @@ from ledgerloom.functions.numbers import parse_amount_unrounded, parse_quantity,
 from ledgerloom.functions.text import blank_id, clean_text, email_is_valid, title_case, with_match_key
 from ledgerloom.operators.lookups import alias_table
 from ledgerloom.operators.prefix import global_offsets
-from ledgerloom.sources.csv_records import detect_delimiters, distinct_lines, header_cells, parse_records
+from ledgerloom.sources.csv_records import detect_delimiters, distinct_lines, header_cells, parse_records, spanning_headers
+from ledgerloom.sources.folders import base_name, land_lines
 
 CANONICAL = ["order_id", "customer_name", "email", "order_date", "product", "quantity", "unit_price", "country"]
 
@@ -103,6 +104,24 @@ class SalesRun:
         return cls(tables.sales_export_lines, tables.sales_exports, tables.header_aliases,
                    tables.country_aliases, tables.fx_rates)
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, header_aliases: DataFrame,
+                    country_aliases: DataFrame | None = None, fx_rates: DataFrame | None = None) -> "SalesRun":
+        """A run over the CSV files of a folder. A file's path is its ``export_id``, and ``region_<name>`` in its name its region.
+
+        Quoted header cells may span lines. Reading and conforming need no country aliases or rates.
+        """
+        lines = land_lines(spark, folder)
+        headers = spanning_headers(lines).checkpoint()
+        name = base_name(F.col("export_id"))
+        exports = headers.select("export_id", name.alias("file_name"), F.nullif(F.regexp_extract(name, "region_([a-z]+)", 1), F.lit("")).alias("region"),
+                                 F.lit(None).cast("timestamp").alias("received_at"))
+        run = cls(lines, exports, header_aliases, country_aliases, fx_rates)
+        run.headers = headers
+        after = lines.join(headers.select("export_id", "header_line_no"), "export_id").where("line_no >= header_line_no")
+        run.records = parse_records(after.drop("header_line_no"), run.export_info)
+        return run
+
     @staticmethod
     def _keep(df: DataFrame) -> DataFrame:
         """Persist a stage that several outputs of the run read (spills to disk)."""

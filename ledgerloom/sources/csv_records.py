@@ -19,7 +19,7 @@ CSV rules implemented here:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.prefix import CHUNK, IDENTITY, SWAP, TO_IN, TO_OUT, apply_code, quote_state_before, running_start_and_count
@@ -123,6 +123,41 @@ def delimiter_of(header: Column) -> Column:
     return expr.otherwise(F.lit(","))
 
 
+#: Lines within which a header record must end; else its open quote is an error, and it ends with its first line.
+HEADER_LINES = 100
+
+
+def _header_record(d: str) -> str:
+    """Matches the first record of a text."""
+    field = rf' *+(?:"[^"]*+(?:""[^"]*+)*+"[^{d}\n]*+|[^"{d}\n ][^{d}\n]*+)?+'
+    return rf"^{field}(?:{d}{field})*+(?=\n|\z)"
+
+
+def spanning_headers(lines: DataFrame) -> DataFrame:
+    """Like :func:`detect_delimiters` for headers whose quoted cells may span lines.
+
+    The header is read once with each delimiter, and the one that separates most cells counts.
+    ``header_line_no`` is that of the header's last line.
+    """
+    place = F.row_number().over(Window.partitionBy("export_id").orderBy("line_no"))
+    heads = lines.withColumn("_n", place).where(F.col("_n") <= HEADER_LINES).groupBy("export_id").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "raw_line"))).alias("_head"))
+    heads = heads.withColumn("_text", F.regexp_replace(
+        F.array_join(F.transform("_head", lambda x: x["raw_line"]), "\n"), "^\ufeff", ""))
+
+    def read_with(i: int, char: str, esc: str) -> Column:
+        record = F.regexp_extract("_text", _header_record(esc), 0)
+        record = F.when(record == "", F.substring_index("_text", "\n", 1)).otherwise(record)
+        outside = F.regexp_replace(record, '"[^"]*"', "")
+        found = F.length(outside) - F.length(F.replace(outside, F.lit(char), F.lit("")))
+        return F.struct(found.alias("found"), F.lit(-i).alias("first"), F.lit(char).alias("delimiter"), record.alias("header"))
+
+    best = F.array_max(F.array(*[read_with(i, *d) for i, d in enumerate(DELIMITERS)]))
+    heads = heads.withColumn("_best", best).select("export_id", "_head", "_best.header", "_best.delimiter")
+    last = F.size(F.split("header", "\n", -1))
+    return heads.select("export_id", F.element_at("_head", last)["line_no"].alias("header_line_no"), "header", "delimiter")
+
+
 def detect_delimiters(lines: DataFrame) -> DataFrame:
     """``export_id, header, delimiter`` per export."""
     heads = export_headers(lines)
