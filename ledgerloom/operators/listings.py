@@ -4,16 +4,14 @@
 * Robots rules are parsed once per origin (a small table) by a Python helper
   into an ordered rule array for our agent; each queued URL then joins its
   origin and takes the first rule whose path prefixes its own, natively.
-* Product elements are pulled out by a real HTML tokenizer (the standard
-  library's ``html.parser``) in ``mapInPandas`` over the allowed pages, one
-  page per call; links are resolved there too, against the page URL.
+* Product elements are found by a selector in one pass over each allowed page
+  (``html_records``); links are resolved there too, against the page URL.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from html.parser import HTMLParser
-from urllib.parse import quote, unquote, urljoin, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,6 +21,7 @@ from pyspark.sql.types import StringType
 
 from ledgerloom.functions.numbers import parse_listing_number, round_money
 from ledgerloom.functions.text import strip_ws
+from ledgerloom.operators.html_records import Selector, extract_elements
 
 AGENT = "listingbot"
 STOCK_WORDS = ["1", "true", "yes", "in stock"]
@@ -134,61 +133,25 @@ def robots_decisions(urls: DataFrame, rules: DataFrame, url: str = "url") -> Dat
 
 # ---------------------------------------------------------------- pages
 
-class ElementFinder(HTMLParser):
-    """Collect attributes of all elements with a given tag and class; absent or empty ones are empty strings."""
+PRODUCT = Selector("div", "product")
 
-    def __init__(self, tag: str, css_class: str, attributes: list[str]):
-        super().__init__(convert_charrefs=True)
-        self.wanted, self.attributes = (tag, css_class), attributes
-        self.found: list[list[str]] = []
 
-    def handle_starttag(self, tag, attrs):
-        values = dict(attrs)
-        if (tag, values.get("class")) == self.wanted:
-            self.found.append([values.get(name) or "" for name in self.attributes])
+def extract_product_elements(pages: DataFrame, selector: Selector = PRODUCT) -> DataFrame:
+    """One row per product element of each page: ``html`` and ``url`` in, the page's other columns kept."""
+    names = [f"data-{n}" for n in PRODUCT_ATTRS]
+    found = extract_elements(pages.withColumnRenamed("url", "page_url"), selector, names, link="data-url")
+    return found.select(*[c for c in pages.columns if c not in ("html", "url")], "page_url", "pos",
+                        *[F.col("values")[i].alias(f"raw_{n}") for i, n in enumerate(PRODUCT_ATTRS)], "url")
 
 
-def find_elements(html: str, tag: str = "div", css_class: str = "product", attributes: list[str] | None = None) -> list[list[str]]:
-    finder = ElementFinder(tag, css_class, attributes or [f"data-{n}" for n in PRODUCT_ATTRS])
-    finder.feed(html)
-    finder.close()
-    return finder.found
-
-
-def resolve_link(page_url: str, link: str) -> str | None:
-    """The link's absolute address, the page's own for an empty link, and null for a malformed one."""
-    try:
-        return urljoin(page_url, link) if link else page_url
-    except ValueError:
-        return None
-
-
-RECORD_SCHEMA = ("page_id bigint, page_url string, pos bigint, raw_name string, raw_price string, "
-                 "raw_currency string, raw_stock string, raw_rating string, raw_url string, url string")
-
-
-def extract_product_elements(pages: DataFrame) -> DataFrame:
-    """One row per product element of each page (``page_id, url, html`` in)."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["page_id", "page_url", "pos"] + [f"raw_{n}" for n in PRODUCT_ATTRS] + ["url"]
-        for b in batches:
-            rows = []
-            for pid, purl, html in zip(b["page_id"], b["url"], b["html"]):
-                rows += [[pid, purl, i, *values, resolve_link(purl, values[-1])]
-                         for i, values in enumerate(find_elements(html), 1)]
-            yield pd.DataFrame(rows, columns=cols)
-
-    return pages.select("page_id", "url", "html").mapInPandas(run, RECORD_SCHEMA)
-
-
-def normalize_products(elements: DataFrame) -> DataFrame:
-    """Typed product fields from raw element attributes."""
+def normalize_products(elements: DataFrame, page: str = "page_id") -> DataFrame:
+    """Typed product fields from raw element attributes; ``page`` is the column that names a page."""
     staged = elements.withColumns({
         "_price": parse_listing_number(F.col("raw_price")),
         "_rating": parse_listing_number(F.col("raw_rating")),
     })
     return staged.select(
-        "page_id", "pos",
+        page, "pos",
         strip_ws(F.col("raw_name")).alias("name"),
         round_money(F.col("_price")).alias("price"),
         F.upper(strip_ws(F.col("raw_currency"))).alias("currency"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import documents as D
@@ -201,13 +201,16 @@ def scored_replies(spark, root, threshold: float = D.REVIEW_THRESHOLD) -> DataFr
     return D.score_records(staged, threshold).drop("_r")
 
 
+def outcome_status() -> Column:
+    """``failed`` for scored documents with an error, else ``needs_review`` or ``auto_approved``."""
+    return F.when(F.col("error").isNotNull(), "failed").when(F.col("needs_review"), "needs_review").otherwise("auto_approved")
+
+
 def process_model_replies(spark, root):
     """Every document triaged from its latest model reply."""
     passed = F.col("error").isNull()
-    status = F.when(~passed, F.lit("failed")).when(F.col("needs_review"), F.lit("needs_review")).otherwise(
-        F.lit("auto_approved"))
     return scored_replies(spark, root).select(
-        "doc_id", "reply_id", status.alias("status"), "error",
+        "doc_id", "reply_id", outcome_status().alias("status"), "error",
         F.when(passed, F.col("confidence")).alias("confidence"),
         F.when(passed, F.col("needs_review")).alias("needs_review"),
     )

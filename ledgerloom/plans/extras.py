@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.documents import REVIEW_THRESHOLD, triage_summary
+from ledgerloom.operators.documents import (RECORD_COLUMNS, REVIEW_THRESHOLD, SCORE_COLUMNS, extract_invoices, gate_typed,
+                                           score_records, triage_summary)
+from ledgerloom.operators.sales import CANONICAL, SalesRun
 from ledgerloom.plans import documents as doc
 from ledgerloom.plans import listings, sales
-from ledgerloom.session import scratch_path
+from ledgerloom.session import checkpoint_root, scratch_path
 from ledgerloom.sinks.files import write_csv, write_json_lines, write_parquet
+from ledgerloom.sources.folders import read_whole_files
 from ledgerloom.sources.tables import Tables
 
 # ---------------------------------------------------------------- sinks
@@ -74,13 +78,13 @@ def write_products_csv(spark: SparkSession, root: str, out: str | None = None) -
     return _read_csv(spark, target).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _write_outcomes(outcomes: DataFrame, threshold: float, base: str) -> DataFrame:
+def write_outcomes(outcomes: DataFrame, threshold: float, base: str, keys: tuple[str, ...] = ("doc_id", "source_file")) -> DataFrame:
     """Write scored documents as JSON lines: extracted, those that need review, failed ones, and a summary."""
-    passed = outcomes.where(F.col("error").isNull()).select(*doc.PROCESSED_COLUMNS)
+    passed = outcomes.where(F.col("error").isNull()).select(*keys, *RECORD_COLUMNS, *SCORE_COLUMNS)
     tables = {
         "extracted": passed,
         "needs_review": passed.where("needs_review"),
-        "failed": outcomes.where(F.col("error").isNotNull()).select("doc_id", "source_file", "error"),
+        "failed": outcomes.where(F.col("error").isNotNull()).select(*keys, "error"),
         "summary": triage_summary(outcomes, threshold),
     }
     for name, df in tables.items():
@@ -91,14 +95,14 @@ def _write_outcomes(outcomes: DataFrame, threshold: float, base: str) -> DataFra
 def write_invoice_outcomes(spark: SparkSession, root: str, out: str | None = None,
                            threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Write what the extraction rules made of every inbox document; returns the rows of each output."""
-    return _write_outcomes(doc.extracted(spark, root, threshold), threshold, out or scratch_path(spark, "invoices"))
+    return write_outcomes(doc.extracted(spark, root, threshold), threshold, out or scratch_path(spark, "invoices"))
 
 
 def write_reply_outcomes(spark: SparkSession, root: str, out: str | None = None,
                          threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Write what the latest model reply gave for every inbox document; returns the rows of each output."""
     scored = doc.scored_replies(spark, root, threshold).checkpoint()
-    return _write_outcomes(scored, threshold, out or scratch_path(spark, "replies"))
+    return write_outcomes(scored, threshold, out or scratch_path(spark, "replies"))
 
 
 # ---------------------------------------------------------------- entity resolution
@@ -280,8 +284,64 @@ def apply_model(spark: SparkSession, root: str) -> DataFrame:
     return run_model(prompts, DocumentStatsModel)
 
 
-def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch every robots-allowed queued URL: web pages from recorded responses, local files from disk."""
+def crawl_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Crawl the whole queue against recorded responses, and write products, and pages without any with their reason.
+
+    Products go to ``csv`` and ``json`` folders, missed pages to ``missed``; returns the products.
+    """
+    from ledgerloom.operators.replay import replay_pages
+
+    t, base = Tables(spark, root), out or scratch_path(spark, "crawl")
+    products, missed = listings.crawl(t.crawl_targets.select("target_id", "url"), t.robots_files,
+                                      lambda allowed: replay_pages(allowed, t.stored_responses))
+    return _write_products(products, base, missed)
+
+
+def _write_products(products: DataFrame, base: str, missed: DataFrame | None = None) -> DataFrame:
+    products = products.checkpoint()
+    write_csv(products, f"{base}/csv")
+    write_json_lines(products, f"{base}/json")
+    if missed is not None:
+        write_csv(missed, f"{base}/missed")
+    return products
+
+
+def scrape_page_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The products of a folder's ``.html`` files, also written as ``csv`` and ``json``; no network, no robots rules.
+
+    Links are resolved against the file's own address.
+    """
+    checkpoint_root(spark)
+    pages = read_whole_files(spark, folder, "*.html").select("source_file", F.col("path").alias("url"), F.col("text").alias("html"))
+    products = listings.L.normalize_products(listings.L.extract_product_elements(pages), "source_file").drop("page_url")
+    return _write_products(products, out or scratch_path(spark, "page-folder"))
+
+
+def triage_document_folder(spark: SparkSession, folder: str, out: str | None = None,
+                           threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+    """Extract, check and score every ``.txt`` file of a folder, and write the outcomes as ``write_outcomes`` does.
+
+    Returns a row per file: ``source_file, status, confidence, error``.
+    """
+    checkpoint_root(spark)
+    records = extract_invoices(read_whole_files(spark, folder, "*.txt").select("source_file", "text"))
+    scored = score_records(records.withColumn("error", gate_typed(records)), threshold).drop("text").checkpoint()
+    write_outcomes(scored, threshold, out or scratch_path(spark, "document-folder"), ("source_file",))
+    passed = F.col("error").isNull()
+    return scored.select("source_file", doc.outcome_status().alias("status"), F.when(passed, F.col("confidence")).alias("confidence"), "error")
+
+
+def read_sales_folder(spark: SparkSession, folder: str, header_aliases: DataFrame) -> DataFrame:
+    """Every record of a folder's CSV exports, with its file, number and the eight canonical columns as text."""
+    run = SalesRun.from_folder(spark, folder, header_aliases)
+    return run.conformed.select("source_file", "record_no", *CANONICAL, "malformed")
+
+
+def fetch_pages(spark: SparkSession, root: str, local_pages: str | None = None) -> DataFrame:
+    """Fetch every robots-allowed queued URL: web pages from recorded responses, local files from ``local_pages``.
+
+    Without that folder, which all workers must see, local addresses fail.
+    """
     from ledgerloom.operators.fetch import LocalFileTransport, fetch_pages as fetch
     from ledgerloom.operators.listings import robots_decisions, robots_rules
     from ledgerloom.operators.replay import replay_pages
@@ -290,5 +350,5 @@ def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
     targets = robots_decisions(t.crawl_targets.select("target_id", "url"), robots_rules(t.robots_files))
     allowed = targets.where(F.col("allowed")).select("target_id", "url")
     remote = F.coalesce(F.col("url").rlike("(?i)^https?://"), F.lit(False))
-    local = fetch(allowed.where(~remote), LocalFileTransport, pause_s=0.0, backoff_s=0.0)
+    local = fetch(allowed.where(~remote), lambda: LocalFileTransport(local_pages or os.devnull), pause_s=0.0, backoff_s=0.0)
     return replay_pages(allowed.where(remote), t.stored_responses).unionByName(local)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import listings as L
+from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.tables import Tables
 
 PRODUCT_COLUMNS = ["page_id", "pos", "name", "price", "currency", "in_stock", "rating", "url"]
@@ -45,7 +48,7 @@ def robots_denials_by_origin(spark, root):
 
 
 def _elements(spark, root) -> DataFrame:
-    return L.extract_product_elements(_ok_pages(spark, root))
+    return L.extract_product_elements(_ok_pages(spark, root).select("page_id", "url", "html"))
 
 
 def extract_html_records(spark, root):
@@ -88,7 +91,7 @@ def _allowed_products(spark, root) -> DataFrame:
     """
     pages = _ok_pages(spark, root).select("page_id", "url", "html")
     allowed = L.robots_decisions(pages, _rules(spark, root)).where("allowed")
-    return L.normalize_products(L.extract_product_elements(allowed))
+    return L.normalize_products(L.extract_product_elements(allowed.select("page_id", "url", "html")))
 
 
 def scrape_listings(spark, root):
@@ -128,3 +131,19 @@ def listing_price_history(spark, root):
     obs = obs.withColumn("old_price", F.lag("price").over(w))
     return obs.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price"))).select(
         "url", "page_id", "fetched_at", "old_price", F.col("price").alias("new_price"))
+
+
+def crawl(targets: DataFrame, robots: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Fetch a queue's web pages once each; return their products, and the pages that gave none with the reason.
+
+    Equal URLs are one page, under the smallest ``target_id``. ``fetch`` gets the allowed ones as ``target_id, url``
+    and returns page rows as ``fetch_pages`` does; it is called before any row is used twice.
+    """
+    checkpoint_root(targets.sparkSession)
+    queue = targets.groupBy("url").agg(F.min("target_id").alias("target_id"))
+    decided = L.robots_decisions(queue.where(~L.classify_url(F.col("url"))["is_local"]), L.robots_rules(robots)).checkpoint()
+    pages = fetch(decided.where("allowed").select("target_id", "url")).checkpoint()
+    products = L.normalize_products(L.extract_product_elements(pages.where("html is not null").select("target_id", "url", "html")), "target_id")
+    missed = decided.where(~F.col("allowed")).select("target_id", "url", F.lit("denied").alias("status"), "reason").unionByName(
+        pages.where("html is null").select("target_id", "url", F.lit("failed").alias("status"), F.col("error").alias("reason")))
+    return products.drop("page_url"), missed

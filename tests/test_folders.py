@@ -2,11 +2,13 @@
 
 import csv
 import io
+import json
 
 import pytest
 
 from ledgerloom.operators import sales
 from ledgerloom.operators.sales import CANONICAL, SalesRun
+from ledgerloom.plans import extras
 from ledgerloom.sources.folders import land_lines
 
 # Made-up exports: each file's text, its records after the header, and the canonical column of each cell.
@@ -72,3 +74,32 @@ def test_a_folder_without_exports_is_an_error(spark, tmp_path, aliases):
     (tmp_path / "a.txt").write_text("x")
     with pytest.raises(FileNotFoundError, match="matches"):
         SalesRun.from_folder(spark, str(tmp_path), aliases)
+
+
+def test_documents_of_a_folder_are_triaged(spark, tmp_path):
+    # Made-up documents.
+    invoice = "Invoice #: ACM-2024-00012\nDate: 2024-05-06\nVendor: Acme GmbH\n2 x Lamp @ $10.00\nTotal: $20.00\n"
+    (tmp_path / "in").mkdir()
+    for name, text in {"a b+c.txt": invoice, "empty.txt": "", "é.txt": "hello", "x.md": invoice}.items():
+        (tmp_path / "in" / name).write_text(text, encoding="utf-8")
+    out = f"{tmp_path}/out"
+    got = {r.source_file: r for r in extras.triage_document_folder(spark, f"{tmp_path}/in", out, threshold=0.5).collect()}
+    assert set(got) == {"a b+c.txt", "empty.txt", "é.txt"}
+    assert got["a b+c.txt"].error is None and got["a b+c.txt"].confidence > 0.5
+    assert all(got[n].status == "failed" and got[n].confidence is None and got[n].error for n in ("empty.txt", "é.txt"))
+    read = lambda name: [json.loads(r.value) for r in spark.read.text(f"{out}/{name}").collect()]
+    assert [o["source_file"] for o in read("extracted")] == ["a b+c.txt"]
+    assert sorted(o["source_file"] for o in read("failed")) == ["empty.txt", "é.txt"]
+    assert [(o["extracted"], o["failed"], o["review_threshold"]) for o in read("summary")] == [(1, 2, 0.5)]
+
+
+def test_pages_of_a_folder_give_products(spark, tmp_path):
+    page = '<div class="product" data-name=" Lamp " data-price="1,299.00" data-url="{}"></div>'
+    (tmp_path / "in").mkdir()
+    for name, links in {"a.html": ["p/1", "http://shop.example/2"], "b.html": ["p/1"], "empty.html": []}.items():
+        (tmp_path / "in" / name).write_text("".join(map(page.format, links)))
+    got = extras.scrape_page_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    at = f"file://{tmp_path}/in/p/1"
+    expected = [("a.html", 1, "Lamp", 1299.0, at), ("a.html", 2, "Lamp", 1299.0, "http://shop.example/2"), ("b.html", 1, "Lamp", 1299.0, at)]
+    assert sorted((r.source_file, r.pos, r.name, r.price, r.url) for r in got.collect()) == expected
+    assert "rating" in json.loads(spark.read.text(f"{tmp_path}/out/json").first().value)

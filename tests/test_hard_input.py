@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import parse_quantity, round_money
 from ledgerloom.operators.documents import label_number
-from ledgerloom.operators.listings import applicable_rules, find_elements, resolve_link, robots_decisions, robots_rules
+from ledgerloom.operators.html_records import find_elements, resolve_link
+from ledgerloom.operators.listings import PRODUCT, applicable_rules, robots_decisions, robots_rules
 from ledgerloom.plans.extras import near_duplicate_documents
 
 
@@ -40,7 +41,7 @@ def test_robots_groups_and_elements():
     assert [(r["allow"], r["path"]) for r in applicable_rules(body, "listingbot")] == [(True, "/a"), (True, "")]
     assert [r["allow"] for r in applicable_rules(body, "someone")] == [False]
     html = "<DIV class='product' data-name='a' data-name='b&amp;c'><!-- <div class=product> --><div class='product sale'>"
-    assert find_elements(html, attributes=["data-name", "data-url"]) == [["b&c", ""]]
+    assert find_elements(html, PRODUCT, ["data-name", "data-url"]) == [["b&c", ""]]
 
 
 def test_edited_documents_are_found(spark, tmp_path):
