@@ -178,8 +178,11 @@ def _node_errors(get, path: Column | str, required, properties) -> list[Column]:
     return out
 
 
-def gate_variant(obj: Column) -> Column:
-    """First schema error of a parsed JSON object held in a variant, depth-first."""
+def gate_variant(obj: Column, json_text: Column) -> Column:
+    """First schema error of a parsed JSON object held in a variant, depth-first.
+
+    A variant holds 5.0 as a whole number, so the kind of a number comes from ``json_text``.
+    """
     def get(k: str) -> Column:
         return F.try_variant_get(obj, f"$.{k}", "variant")
 
@@ -197,7 +200,9 @@ def gate_variant(obj: Column) -> Column:
     item_errors = F.filter(F.transform(F.coalesce(items, F.array()), item_error), lambda e: e.isNotNull())
     top_kind = variant_kind(obj)
     not_object = F.when(top_kind != "dict", F.concat(F.lit("$: expected object, got "), top_kind))
-    return F.coalesce(not_object, *top, F.try_element_at(item_errors, F.lit(1)))
+    error = F.coalesce(not_object, *top, F.try_element_at(item_errors, F.lit(1)))
+    number = F.call_function("get_json_object", json_text, F.regexp_extract(error, r"^([^:]*):", 1))
+    return F.when(error.endswith(", got int") & number.rlike("[.eE]"), F.regexp_replace(error, "int$", "float")).otherwise(error)
 
 
 def record_from_variant(obj: Column) -> dict[str, Column]:

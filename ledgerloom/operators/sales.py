@@ -210,7 +210,9 @@ class SalesRun:
         """``value, key, known, country, apac_currency`` per distinct non-blank country."""
         values = self.cleaned.select(F.col("country").alias("value")).where(F.col("value") != "").distinct()
         keyed = with_match_key(values, "value", "key")
-        aliases = alias_table(self.country_aliases, ["country", "apac_currency"])
+        # A currency belongs to a country, even if only one of its spellings names it.
+        currencies = self.country_aliases.groupBy("country").agg(F.max("apac_currency").alias("apac_currency"))
+        aliases = alias_table(self.country_aliases, ["country"]).join(currencies, "country")
         joined = keyed.join(aliases.withColumnRenamed("country", "_canon"), "key", "left")
         return joined.select(
             "value", "key",
@@ -411,6 +413,12 @@ def merge_orders(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
     return latest.select("order_id", "_latest.*")
 
 
+#: Amounts from here on don't fit exact sums; a double holds no cents of them anyway.
+LARGEST_EXACT = 1e25
+
+
 def money_sum(x: Column) -> Column:
-    """Exact decimal sum of cent amounts (nulls as 0), as a double."""
-    return F.coalesce(F.sum(x.cast("decimal(38,2)")), F.lit(0).cast("decimal(38,2)")).cast("double")
+    """Sum of cent amounts (nulls as 0) as a double: exact below ``LARGEST_EXACT``, to which larger amounts are added as doubles."""
+    small = F.abs(x) < LARGEST_EXACT
+    cents = F.sum(F.when(small, x).cast("decimal(38,2)"))
+    return F.coalesce(cents.cast("double"), F.lit(0.0)) + F.coalesce(F.sum(F.when(~small, x)), F.lit(0.0))

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numbers import round_money
+from ledgerloom.functions.text import strip_ws
 from ledgerloom.operators import documents as D
-from ledgerloom.session import checkpoint_root
+from ledgerloom.operators.reply_store import replay_calls
+from ledgerloom.session import checkpoint_root, scratch_path
+from ledgerloom.sinks.files import write_outcomes
 from ledgerloom.sources.tables import SharedResults, Tables
 
 _EXTRACTED = SharedResults("inbox_documents")
@@ -156,7 +160,7 @@ def salvage_json(spark, root):
 
 def validate_invoice_json(spark, root):
     r = _replies(spark, root).where(F.col("json_text").isNotNull())
-    gate = F.when(F.col("salvage_error").isNotNull(), F.col("salvage_error")).otherwise(D.gate_variant(F.col("json_obj")))
+    gate = F.when(F.col("salvage_error").isNotNull(), F.col("salvage_error")).otherwise(D.gate_variant(F.col("json_obj"), F.col("json_text")))
     return r.select("reply_id", "doc_id", gate.alias("error"))
 
 
@@ -165,7 +169,7 @@ def _reply_outcomes(spark, root) -> DataFrame:
     def build() -> DataFrame:
         checkpoint_root(spark)
         r = _replies(spark, root)
-        r = r.withColumn("gate_error", F.when(F.col("salvage_error").isNull(), D.gate_variant(F.col("json_obj"))))
+        r = r.withColumn("gate_error", F.when(F.col("salvage_error").isNull(), D.gate_variant(F.col("json_obj"), F.col("json_text"))))
         return r.withColumn("no_response", F.col("response").isNull()).drop("response").checkpoint(eager=True)
 
     return _REPLIES.get(spark, root, build)
@@ -192,7 +196,11 @@ def scored_replies(spark, root, threshold: float = D.REVIEW_THRESHOLD) -> DataFr
     latest = r.join(docs, "doc_id", "left_semi").groupBy("doc_id").agg(
         F.max_by(F.struct("reply_id", "salvage_error", "gate_error", "json_obj"),
                  F.struct("replied_at", "reply_id")).alias("_r"))
-    j = docs.join(latest, "doc_id", "left")
+    return _score_replies(docs.join(latest, "doc_id", "left"), threshold)
+
+
+def _score_replies(j: DataFrame, threshold: float) -> DataFrame:
+    """Score rows by the reply in their struct ``_r``, which may be null."""
     error = F.when(F.col("_r").isNull(), F.lit("no model response")).otherwise(
         F.coalesce(F.col("_r.salvage_error"), F.col("_r.gate_error")))
     staged = j.withColumn("error", error).withColumn("reply_id", F.col("_r.reply_id"))
@@ -230,3 +238,63 @@ def review_outcomes_by_reason(spark, root):
     e = j.select("doc_id", "verdict", F.explode("review_reasons").alias("reason"))
     kind = F.when(F.instr("reason", ":") > 0, F.substring_index("reason", ":", 1)).otherwise(F.col("reason"))
     return e.groupBy(kind.alias("reason_kind"), "verdict").agg(F.count_distinct("doc_id").alias("documents"))
+
+
+THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.85, 0.9, 0.95, 1.0)
+
+
+def review_threshold_sweep(spark, root, thresholds=THRESHOLDS):
+    """How many records each review threshold sends to people, and how many errors it lets through.
+
+    Only one reason for a review depends on the threshold, so one scoring serves all of them.
+    """
+    scored = process_invoice_documents(spark, root).select(
+        "doc_id", "confidence", F.exists("review_reasons", lambda r: ~r.startswith("overall confidence ")).alias("flagged"))
+    rows = scored.join(final_verdicts(spark, root), "doc_id", "left").select(
+        "*", F.explode(F.array(*map(F.lit, thresholds))).alias("review_threshold"))
+    below = F.col("confidence") < F.col("review_threshold")
+    approved = ~(below | F.col("flagged"))
+    seen = approved & F.col("verdict").isNotNull()
+    swept = rows.groupBy("review_threshold").agg(
+        F.count_if(below).alias("below"), F.count_if(~approved).alias("needs_review"), F.count_if(approved).alias("auto_approved"),
+        F.count_if(seen).alias("reviewed"), F.count_if(seen & F.col("verdict").isin("corrected", "rejected")).alias("overturned"))
+    every = spark.createDataFrame([(float(t),) for t in thresholds], "review_threshold double")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in swept.columns[1:]]
+    return every.join(swept, "review_threshold", "left").select("review_threshold", *counts).withColumn(
+        "overturned_share", F.try_divide("overturned", "reviewed"))
+
+
+COMPARED_FIELDS = ["invoice_number", "invoice_date", "vendor", "currency", "total"]
+
+
+def model_rule_agreement(spark, root):
+    """Per model and field, how often accepted replies and the extraction rules name the same value."""
+    replies = scored_replies(spark, root).where("error is null").join(Tables(spark, root).model_replies.select("reply_id", "model"), "reply_id")
+    rules = extracted(spark, root).select("doc_id", *[F.col(f).alias(f"_{f}") for f in COMPARED_FIELDS])
+
+    def value(name: str) -> Column:
+        text = round_money(F.col(name)).cast("string") if name.endswith("total") else strip_ws(F.col(name))
+        return F.nullif(text, F.lit(""))
+
+    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), value(f).alias("a"), value(f"_{f}").alias("b")) for f in COMPARED_FIELDS]))
+    both = replies.join(rules, "doc_id").select("model", pairs.alias("p")).select("model", "p.*")
+    compared = F.col("a").isNotNull() & F.col("b").isNotNull()
+    return both.groupBy("model", "field").agg(F.count_if(compared).alias("compared"), F.count_if(F.col("a") == F.col("b")).alias("agreed")).withColumn(
+        "agreement", F.try_divide("agreed", "compared"))
+
+
+def extract_with_model(spark, root, out: str | None = None, threshold: float = D.REVIEW_THRESHOLD):
+    """Extract every document with one paid answer per distinct text, replayed from recorded model calls.
+
+    Documents with equal texts share an answer. Writes the outcomes as ``write_outcomes`` does.
+    """
+    checkpoint_root(spark)
+    docs = _docs(spark, root).select("doc_id", "source_file", F.sha2("text", 256).alias("text_id"))
+    answers = replay_calls(docs, docs, Tables(spark, root).model_replies)
+    gated = D.salvage_json(answers).withColumn("gate_error", F.when(
+        F.col("salvage_error").isNull(), D.gate_variant(F.col("json_obj"), F.col("json_text"))))
+    reply = F.when(F.col("reply_id").isNotNull(), F.struct("reply_id", "salvage_error", "gate_error", "json_obj"))
+    scored = _score_replies(docs.join(gated.select("text_id", "calls", reply.alias("_r")), "text_id"), threshold).checkpoint()
+    write_outcomes(scored, threshold, out or scratch_path(spark, "model-extracts"))
+    return scored.select("doc_id", "calls", "reply_id", outcome_status().alias("status"), "error",
+                         F.when(F.col("error").isNull(), F.col("confidence")).alias("confidence"))

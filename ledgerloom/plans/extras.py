@@ -3,38 +3,27 @@
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.documents import (RECORD_COLUMNS, REVIEW_THRESHOLD, SCORE_COLUMNS, extract_invoices, gate_typed,
-                                           score_records, triage_summary)
+from ledgerloom.operators.documents import REVIEW_THRESHOLD, extract_invoices, gate_typed, score_records
 from ledgerloom.operators.sales import CANONICAL, SalesRun
 from ledgerloom.plans import documents as doc
 from ledgerloom.plans import listings, sales
 from ledgerloom.session import checkpoint_root, scratch_path
-from ledgerloom.sinks.files import write_csv, write_json_lines, write_parquet
+from ledgerloom.sinks.files import read_table_set, row_counts, write_csv, write_json_lines, write_outcomes, write_table_set
 from ledgerloom.sources.folders import read_whole_files
 from ledgerloom.sources.tables import Tables
 
 # ---------------------------------------------------------------- sinks
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
 
 
-def _row_counts(label: str, tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias(label), "rows")
-                   for name, df in tables.items()])
-
-
 def write_clean_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write clean rows, and rejected rows when there are any, as CSV folders; returns the rows read back."""
     run = sales.sales_run(spark, root)
@@ -44,24 +33,25 @@ def write_clean_csv(spark: SparkSession, root: str, out: str | None = None) -> D
         tables["rejected"] = run.rejected_rows
     for name, df in tables.items():
         write_csv(df.drop("export_id", "record_no"), f"{base}/{name}")
-    return _row_counts("kind", {name: _read_csv(spark, f"{base}/{name}") for name in tables})
+    return row_counts("kind", {name: _read_csv(spark, f"{base}/{name}") for name in tables})
 
 
 def write_sales_audit_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write summary, clean (report order), rejected and issue tables from one run snapshot."""
+    """Write summary, clean (report order), rejected and issue tables from one run, as a new set in ``out``.
+
+    Readers (``read_table_set``) see all four tables of a set or those of the set before.
+    """
     run = sales.sales_run(spark, root)
     base = out or scratch_path(spark, "sales-audit")
     positions = sales.sort_clean_orders(spark, root)
     clean_sorted = run.clean.join(positions, ["export_id", "record_no"]).orderBy("position").drop("position")
-    tables = {
+    write_table_set(spark, base, {
         "summary": run.summary(),
         "clean": clean_sorted,
         "rejected": run.rejected_rows,
         "issues": run.issue_log(),
-    }
-    for name, df in tables.items():
-        write_parquet(df, f"{base}/{name}")
-    return _row_counts("name", {name: spark.read.parquet(f"{base}/{name}") for name in tables})
+    })
+    return row_counts("name", read_table_set(spark, base))
 
 
 def write_products_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -78,20 +68,6 @@ def write_products_csv(spark: SparkSession, root: str, out: str | None = None) -
     return _read_csv(spark, target).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_outcomes(outcomes: DataFrame, threshold: float, base: str, keys: tuple[str, ...] = ("doc_id", "source_file")) -> DataFrame:
-    """Write scored documents as JSON lines: extracted, those that need review, failed ones, and a summary."""
-    passed = outcomes.where(F.col("error").isNull()).select(*keys, *RECORD_COLUMNS, *SCORE_COLUMNS)
-    tables = {
-        "extracted": passed,
-        "needs_review": passed.where("needs_review"),
-        "failed": outcomes.where(F.col("error").isNotNull()).select(*keys, "error"),
-        "summary": triage_summary(outcomes, threshold),
-    }
-    for name, df in tables.items():
-        write_json_lines(df, f"{base}/{name}")
-    return _row_counts("name", {name: outcomes.sparkSession.read.text(f"{base}/{name}") for name in tables})
-
-
 def write_invoice_outcomes(spark: SparkSession, root: str, out: str | None = None,
                            threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Write what the extraction rules made of every inbox document; returns the rows of each output."""

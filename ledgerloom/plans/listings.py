@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numbers import round_money
+from ledgerloom.functions.text import with_match_key
 from ledgerloom.operators import listings as L
 from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.tables import Tables
@@ -104,16 +106,33 @@ def latest_listing_snapshot(spark, root):
     pages = _ok_pages(spark, root).select("page_id", "url", "fetched_at")
     allowed = L.robots_decisions(pages, _rules(spark, root)).where("allowed")
     newest = allowed.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
-    products = _allowed_products(spark, root).join(newest.select("page_id"), "page_id", "left_semi")
-    return products.select("page_url", *PRODUCT_COLUMNS)
+    pages = _ok_pages(spark, root).select("page_id", "url", "html").join(newest.select("page_id"), "page_id", "left_semi")
+    return L.normalize_products(L.extract_product_elements(pages)).select("page_url", *PRODUCT_COLUMNS)
+
+
+def host_of(url: Column) -> Column:
+    """The host of a page, ``(local)`` for local ones."""
+    authority = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1))
+    return F.when(L.classify_url(url)["is_local"], F.lit("(local)")).otherwise(authority)
+
+
+def cheapest_offers(spark, root):
+    """The cheapest current in-stock offer of every product, compared in dollars across shops.
+
+    Names that differ only in case, accents or punctuation are one product.
+    """
+    offers = latest_listing_snapshot(spark, root).where("in_stock and price is not null")
+    rates = Tables(spark, root).fx_rates.where("usd_per_unit is not null").select("currency", "usd_per_unit")
+    priced = offers.join(rates, "currency").withColumn("price_usd", round_money(F.col("price") * F.col("usd_per_unit")))
+    keyed = with_match_key(priced.withColumn("host", host_of(F.col("page_url"))), "name", "product_key").where("product_key != ''")
+    best = F.min(F.struct("price_usd", "page_id", "pos", "url"))
+    return keyed.groupBy("product_key").agg(F.count("*").alias("offers"), F.count_distinct("host").alias("hosts"), best.alias("best")).select(
+        "product_key", "offers", "hosts", F.col("best.price_usd").alias("best_price_usd"), "best.page_id", "best.pos", "best.url")
 
 
 def stock_share_by_host(spark, root):
     s = latest_listing_snapshot(spark, root)
-    c = L.classify_url(F.col("page_url"))
-    authority = F.lower(F.regexp_extract(F.col("page_url"), r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1))
-    host = F.when(c["is_local"], F.lit("(local)")).otherwise(authority)
-    g = s.groupBy(host.alias("host")).agg(
+    g = s.groupBy(host_of(F.col("page_url")).alias("host")).agg(
         F.count(F.lit(1)).alias("products"),
         F.count_if(F.col("in_stock")).alias("in_stock"),
         F.avg("price").alias("mean_price"),

@@ -309,3 +309,17 @@ def upsert_clean_orders(spark: SparkSession, root: str) -> DataFrame:
     """Current clean order per order id: the latest delivery wins."""
     delivered = sales_run(spark, root).annotated.where(F.col("status") == "clean")
     return merge_orders(None, delivered).drop("received_at")
+
+
+def revenue_by_arrival_month(clean: DataFrame, exports: DataFrame) -> DataFrame:
+    """How each order month's revenue grew with the months in which its exports arrived.
+
+    ``clean`` holds clean orders whose duplicates keep the earliest arrival, and ``exports`` their ``received_at``.
+    """
+    arrived = clean.join(exports.select("export_id", "received_at"), "export_id")
+    months = arrived.groupBy(F.trunc("order_date", "month").alias("order_month"), F.trunc(F.col("received_at").cast("date"), "month").alias("arrival_month"))
+    cents = F.sum(F.col("line_total_usd").cast("decimal(38,2)"))
+    rows = months.agg(F.count("*").alias("orders"), cents.alias("revenue"))
+    so_far = Window.partitionBy("order_month").orderBy("arrival_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select("order_month", "arrival_month", "orders", F.col("revenue").cast("double").alias("revenue_usd"),
+                       F.sum("revenue").over(so_far).cast("double").alias("revenue_to_date_usd"))
