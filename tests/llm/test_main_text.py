@@ -23,6 +23,15 @@ COMMENT = "I read this article twice, and I must say, it is wrong. "
     (f"<div><p>{SENTENCE}</p><div><p>{SENTENCE * 2}</p></div></div>", f"{SENTENCE.strip()}\n{(SENTENCE * 2).strip()}"),
     (f"<body><div><p>{SENTENCE}</p><ul><li>{SENTENCE * 2}<li>{SENTENCE * 2}</ul><p>{SENTENCE}</p></div></body>",
      "\n".join(x.strip() for x in (SENTENCE, SENTENCE * 2, SENTENCE * 2, SENTENCE))),
+    (f"<body class='x'><div class='site has-sidebar'><article><p>{SENTENCE}</p></article></div></body>", SENTENCE.strip()),
+    (f"<body><div class='post comments-open'><h1>Head</h1><p>{SENTENCE}</p></div><div id='comments'><p>{COMMENT * 3}</p></div></body>", f"Head\n{SENTENCE.strip()}"),
+    (f"<body><form action=/><h1>Head</h1><p>{SENTENCE}</p><nav>Menu</nav></form></body>", f"Head\n{SENTENCE.strip()}"),
+    (f"<body><form action=/><p>{SENTENCE}</p></form></body>", SENTENCE.strip()),
+    ("<p>One <span class='hidden-xs'>wide</span> word, <span class='hidden'>not this</span> here.</p>", "One wide word, here."),
+    (f"<body><article><p>{SENTENCE}</p></article><div><p>{COMMENT * 4}</p><p>{COMMENT * 4}</p></div></body>", SENTENCE.strip()),
+    (f"<body><article><p>{SENTENCE}</p></article><section class='comments-area'><article class='comment'><p>{COMMENT * 9}</p></article></section></body>", SENTENCE.strip()),
+    (f"<body><header><h1>Site</h1></header><div class='content'><h2>Head</h2><p>{SENTENCE * 2}</p></div><div class='site-footer'><p>{SENTENCE}</p></div></body>",
+     f"Head\n{(SENTENCE * 2).strip()}"),
     (f"<article><p>{SENTENCE}<p>cut &eacute; <a hre", f"{SENTENCE.strip()}\ncut é"),
 ])
 def test_article_text(html, text):
