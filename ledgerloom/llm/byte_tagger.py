@@ -5,6 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 
+#: Training steps that even a small sample gets.
+LEAST_STEPS = 400
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -84,6 +88,7 @@ class ByteTagger:
         for length in np.unique(lengths[lengths > 0]):
             at = rng.permutation(np.flatnonzero(lengths == length))
             batches += [at[i : i + batch] for i in range(0, len(at), batch)]
+        epochs = max(epochs, -(-LEAST_STEPS // max(1, len(batches))))
         total = epochs * len(batches)
         for _ in range(epochs):
             for i in rng.permutation(len(batches)):

@@ -23,7 +23,7 @@ from ledgerloom.llm.word_encoder import strings
 #: Longest run of bytes that the network reads at once; longer words are read in parts.
 LONGEST = 24
 #: Words whose probabilities a worker process keeps; beyond it, the memory starts anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 UNKNOWN = "und"
 
 _HAS_LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
@@ -73,6 +73,8 @@ class LanguageModel:
 
     def identify(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """The most probable language of every text, and its probability."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         if len(self._place) > KEPT_WORDS:
             self._forget()
         order: list[int] = []
@@ -87,10 +89,10 @@ class LanguageModel:
         np.cumsum(self._sums[order], axis=0, dtype=np.float64, out=totals[1:])
         pooled = np.diff(totals[edges], axis=0)
         shares = pooled[:, :-1] / np.maximum(pooled[:, -1:], 1)
-        best = shares.argmax(axis=1) if len(self.languages) else np.zeros(len(texts), int)
+        best = shares.argmax(axis=1)
         languages, scores = [], []
         for text, i, share in zip(texts, best.tolist(), shares, strict=True):
-            known = len(self.languages) and any(m[0].isalpha() for m in _LETTER.finditer(text))
+            known = any(m[0].isalpha() for m in _LETTER.finditer(text))
             languages.append(self.languages[i] if known else UNKNOWN)
             scores.append(min(1.0, float(share[i])) if known else 0.0)
         return languages, scores
@@ -123,8 +125,9 @@ def train_language_model(documents: DataFrame, text_column: str = "text", langua
         keep = keep | ((F.col("language") == language) & (F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))))
     sample = labelled.where(keep).mapInArrow(words, "language string, word binary").toArrow()
     languages = sorted(sizes)
-    truth = np.array([languages.index(x) for x in sample.column("language").to_pylist()], dtype=np.int64)
-    found = sample.column("word").to_pylist()
+    # In a fixed order, so that the same documents give the same model however they are stored.
+    pairs = sorted(zip(sample.column("language").to_pylist(), sample.column("word").to_pylist(), strict=True))
+    truth, found = np.array([languages.index(x) for x, _ in pairs], dtype=np.int64), [w for _, w in pairs]
     tagger = ByteTagger(len(languages), seed=seed)
     if len(truth):
         # As many words of each language, so that no language is likely before a byte is read.
