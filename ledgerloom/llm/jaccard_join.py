@@ -24,7 +24,9 @@ from ledgerloom.operators.components import connected_components
 from ledgerloom.session import checkpoint_root
 
 #: n-grams that one task compares at a time; larger groups are dealt to several tasks.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
+#: Sets that a task remembers to have sent.
+KNOWN_SETS = 500_000
 #: Sets still in question up to which their keys (16 bytes each) go to all executors, so that no text is shuffled.
 BROADCAST_COPIES = 2_000_000
 
@@ -53,7 +55,11 @@ def _describe(width: int):
 
 def _sketch(width: int, percent: int):
     def run(batches):
+        sent: set[int] = set()  # a task sends each set's keys once, however many copies it meets
         for _, sets in _each_chunk(batches, width):
+            new = {i: s for s in sets if len(s) and (i := _set_id(s)) not in sent}
+            sets = list(new.values())
+            sent = (sent if len(sent) < KNOWN_SETS else set()) | new.keys()
             rows, keys, bands, least = cell_keys(sets, percent)
             ids = np.array([_set_id(s) if len(s) else 0 for s in sets], dtype=np.int64)
             for a in range(0, len(rows), 200_000):
