@@ -43,7 +43,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         shard = TaskContext.get().partitionId()
         name = f"{folder}/ids-{shard:06d}-{uuid.uuid4().hex}.pfor"
         writer = stream = None
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", 4 << 20):
             if writer is None:
                 system, path = file_system(name)
                 system.create_dir(path.rsplit("/", 1)[0], recursive=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow.compute as pc
@@ -11,17 +12,21 @@ import pyarrow.fs as pafs
 
 from ledgerloom.llm.batches import Places
 
-#: Words whose ids a worker process keeps; beyond it, the memory starts anew.
-KEPT_WORDS = 1_000_000
+#: Words whose ids a worker process keeps; beyond it, those that didn't recur go.
+KEPT_WORDS = 800_000
 
+_SPACE_RUN, _LONE_SPACE = re.compile(r" \s"), re.compile(r"(?<=\S) (?=\S)")
 _WORD = re.compile(r"([^\W\d_]+)([^\w\s]*)\Z")
 
 
-def _visible_bytes() -> dict[int, int]:
+def _visible_bytes() -> np.ndarray:
     """Byte-level vocabularies write printable Latin-1 bytes as themselves, and the others as U+0100 and up."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = (b for b in range(256) if b not in printable)
-    return {b: 256 + i for i, b in enumerate(others)}
+    table = np.arange(256, dtype="<u2")
+    for i, b in enumerate(others):
+        table[b] = 256 + i
+    return table
 
 
 class WordEncoder:
@@ -29,8 +34,8 @@ class WordEncoder:
 
     Byte-level tokenizers split before a space that follows or precedes other characters,
     so the ids of a text are those of its space-separated words in a row. Words that
-    occurred before come from memory, which makes repetitive text several times faster. Texts
-    with runs of white space, and tokenizers of another kind, are encoded whole.
+    occurred before come from memory, which makes repetitive text several times faster.
+    Tokenizers of another kind encode whole texts.
 
     Put one into a Spark broadcast variable: each worker process then unpacks it once,
     and its memory lasts from task to task.
@@ -68,44 +73,50 @@ class WordEncoder:
             and not any(" " in t or _WORD.match(t) for t in added)
         )
         self._visible = _visible_bytes()
-        self._forget()
+        self._place = Places()
+        self._ids = np.empty(0, dtype=np.uint32)
+        self._ends = np.zeros(1, dtype=np.int64)
+        self._uses = np.empty(0, dtype=np.int64)
 
     def _forget(self) -> None:
+        """Drop the words that occurred once since they were learned; drop all if that leaves too many."""
+        again = np.flatnonzero(self._uses[: len(self._place)] > 1)
+        if len(again) > KEPT_WORDS // 2:
+            again = again[:0]
+        words, lengths = list(self._place), self._ends[again + 1] - self._ends[again]
         self._place = Places()
-        self._ids = np.empty(1 << 16, dtype=np.uint32)
-        self._ends = np.zeros(1 << 16, dtype=np.int64)
-        self._known = 0
+        for i in again.tolist():
+            self._place[words[i]] = len(self._place)
+        self._ids = self._ids[_ranges(self._ends[again], lengths)]
+        self._ends = np.concatenate(([0], np.cumsum(lengths)))
+        self._uses = np.zeros(len(again), dtype=np.int64)
+
+    def _show(self, text: str) -> str:
+        """The text as the vocabulary writes its bytes."""
+        return self._visible[np.frombuffer(text.encode(), dtype=np.uint8)].tobytes().decode("utf-16-le")
 
     def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words. Letters and the punctuation after them are separate tokens, so endings are encoded once."""
         matches = [m if (m := _WORD.match(w)) and m[1].isalpha() else None for w in words]
-        pieces = "\n".join([x for m in matches if m for x in (" " + m[1], m[2])])
-        shown = iter(pieces.encode().decode("latin-1").translate(self._visible).split(chr(self._visible[10])))
+        letters = "\n".join([" " + m[1] for m in matches if m])
+        shown = self._show(letters).split(chr(self._visible[10]))
+        tokenize, endings = self._tokenizer.model.tokenize, {"": []}
+        for ending in {m[2] for m in matches if m and m[2]}:
+            endings[ending] = [t.id for t in tokenize(self._show(ending))]
+        found = iter([[t.id for t in tokenize(x)] for x in shown] if letters else ())
         whole = [w[1:] if w[:1] == " " else " " + w for w, m in zip(words, matches, strict=True) if not m]
         rest = iter(self._tokenizer.encode_batch(whole, add_special_tokens=False) if whole else ())
-        tokenize, flat, ends = self._tokenizer.model.tokenize, [], []
-        tails = {"": []}
-        for m in matches:
-            if m:
-                flat += [t.id for t in tokenize(next(shown))]
-                tail = next(shown)
-                if tail not in tails:
-                    tails[tail] = [t.id for t in tokenize(tail)]
-                flat += tails[tail]
-            else:
-                flat += next(rest).ids
-            ends.append(len(flat))
-        used, total = int(self._ends[self._known]), self._known + len(words)
-        while used + len(flat) > len(self._ids):
-            self._ids = np.concatenate((self._ids, np.empty_like(self._ids)))
-        while total >= len(self._ends):
-            self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
-        self._ids[used : used + len(flat)] = flat
-        self._ends[self._known + 1 : total + 1] = used + np.array(ends)
-        self._known = total
+        lists = [next(found) + endings[m[2]] if m else next(rest).ids for m in matches]
+        lengths = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
+        known, total = len(self._place) - len(words), len(self._place)
+        used, new = int(self._ends[known]), int(lengths.sum())
+        self._ids, self._ends, self._uses = _grown(self._ids, used + new), _grown(self._ends, total + 1), _grown(self._uses, total)
+        self._ids[used : used + new] = np.fromiter(chain.from_iterable(lists), dtype=np.uint32, count=new)
+        self._ends[known + 1 : total + 1] = used + np.cumsum(lengths)
 
     def encode(self, texts: list[str], end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and each text's number of ids; ``end`` is appended to every text."""
-        if not self._by_word or any(re.search(r" \s", t) for t in texts):
+        if not self._by_word:
             lists = [e.ids for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
             tail = [] if end is None else [end]
             counts = np.array([len(x) + len(tail) for x in lists], dtype=np.int64)
@@ -114,7 +125,8 @@ class WordEncoder:
             self._forget()
         order, words_in = [], []
         for text in texts:
-            words = text.split(" ")
+            # A run of white space stays inside one word; all other spaces part words.
+            words = _LONE_SPACE.split(text) if _SPACE_RUN.search(text) else text.split(" ")
             # A first word has no space before it; its key starts with one, which no other word has.
             words[0] = " " + words[0]
             order += map(self._place.__getitem__, words)
@@ -123,11 +135,10 @@ class WordEncoder:
             self._learn(self._place.new)
             self._place.new = []
         at = np.array(order, dtype=np.int64)
+        np.add.at(self._uses, at, 1)
         lengths = self._ends[at + 1] - self._ends[at]
-        stops = np.cumsum(lengths)
-        source = np.arange(int(stops[-1]) if len(stops) else 0) + np.repeat(self._ends[at] - stops + lengths, lengths)
-        ids = self._ids[source]
-        edges = np.concatenate(([0], stops))[np.cumsum(words_in)]
+        ids = self._ids[_ranges(self._ends[at], lengths)]
+        edges = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum(words_in, dtype=np.int64)]
         counts = np.diff(edges, prepend=0)
         if end is not None:
             ids = np.insert(ids, edges, end).astype(np.uint32)
@@ -135,6 +146,17 @@ class WordEncoder:
         return ids, counts
 
 
+def _grown(x: np.ndarray, size: int) -> np.ndarray:
+    """The array, or one of twice its size or more that starts with it and ends in zeros."""
+    return x if size <= len(x) else np.concatenate((x, np.zeros(max(size, 2 * len(x)) - len(x), dtype=x.dtype)))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges in a row."""
+    stops = np.cumsum(lengths)
+    return np.arange(int(stops[-1]) if len(stops) else 0) + np.repeat(starts - stops + lengths, lengths)
+
+
 def strings(column) -> list[str]:
     """The texts of an Arrow column; null counts as empty."""
     return pc.fill_null(column, "").to_pylist()
