@@ -1,125 +1,208 @@
-"""Score documents by cross-entropy difference between two models of words and word pairs.
+"""Score documents by cross-entropy difference between two token pair models.
 
-A target model learns from chosen documents and a background model from all of them, over the
-whole vocabulary of the corpus. Words are runs of letters and digits; other characters, and
-those of scripts without spaces, stand alone, so that no character is lost. Counts stay in
-Spark tables that grow with the corpus, and texts meet them in a join on 64-bit hashes.
+A target model learns from chosen documents and a background model from all of them. Both share the
+tokenizer's vocabulary and the same smoothing: the probability of a token after another is that of
+the pair's counts, drawn towards the token's own share. A document's score is its mean loss per
+token under the target model minus that under the background model.
+
+Every text is encoded once, into its distinct token pairs. Pair counts grow with the corpus and never
+meet in one place: pairs are dealt to buckets by hash, and a text's pairs meet their counts there.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerloom.llm.batches import by_bytes
-from ledgerloom.llm.shingles import mix
-from ledgerloom.llm.word_encoder import strings
-from ledgerloom.session import checkpoint_root
-
-#: Thai to Tibetan, Myanmar, Khmer, kana, and Han characters are words of their own.
-_WORD = re.compile("[^\\W฀-࿿က-႟ក-៿぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U0003ffff]+|\\S")
-#: Share of the background model in the target model, so that no word is impossible there.
-BACKGROUND_SHARE = 0.5
+from ledgerloom.llm.word_encoder import WordEncoder, strings
+from ledgerloom.session import checkpoint_root, scratch_path
+
+#: Pairs of all texts that one task judges at a time, about.
+BUCKET_PAIRS = 6_000_000
+#: Different pairs that a task counts before it passes them on.
+HELD_PAIRS = 3_000_000
+#: Ids of the vocabulary, and the one that stands before a text's first token. A pair fits 32 bits.
+VOCABULARY, START = 1 << 16, (1 << 16) - 1
+#: Weight of a token's own share against the counts of the pair.
+SMOOTHING = 10.0
 #: Target ids up to which they go to all executors, so that no text is shuffled.
 BROADCAST_IDS = 2_000_000
-#: Word hashes that a task remembers.
-REMEMBERED = 1_000_000
-
-
-class _Hashes(dict):
-    def __missing__(self, word: str) -> int:
-        self[word] = value = int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest())
-        return value
-
-
-def _ngrams(texts: list[str], hashes: _Hashes) -> Iterator[np.ndarray]:
-    """For each text, the hashes of its words (even numbers) and of its pairs of neighbouring words (odd numbers)."""
-    if len(hashes) > REMEMBERED:
-        hashes.clear()
-    one = np.uint64(1)
-    for text in texts:
-        words = np.array([hashes[w] for w in _WORD.findall(text)], dtype=np.uint64)
-        pairs = mix(words[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[1:])
-        yield np.concatenate((words & ~one, pairs | one)).view(np.int64)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each n-gram in all texts and in target texts; numbers 0 and 1 stand for all words and all pairs."""
-    hashes = _Hashes()
-    for batch in by_bytes(batches, "text"):
-        found = list(_ngrams(strings(batch.column("text")), hashes))
-        wanted = np.repeat(batch.column("wanted").to_numpy(zero_copy_only=False), [len(x) for x in found])
-        every = np.concatenate(found)
-        ngram, place = np.unique(every, return_inverse=True)
-        for numbers, at in ((ngram, place), (np.array([0, 1]), every & 1)):
+
+
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Runs of numbers that end at ``ends``, as binary values."""
+    offsets = np.concatenate(([0], ends)) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _flat(column, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+
+
+def _sizes(column) -> np.ndarray:
+    return np.array([len(x) for x in column.to_pylist()], dtype=np.int64) // 4
+
+
+def _bucket(pairs: np.ndarray, buckets: int) -> np.ndarray:
+    mixed = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    return (mixed % np.uint64(buckets)).astype(np.int32)
+
+
+def _summed(pairs: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each pair once, in order, with its summed counts."""
+    distinct, place = np.unique(pairs, return_inverse=True)
+    return distinct, *(np.bincount(place, c, len(distinct)).astype(np.int64) for c in counts)
+
+
+def _list_pairs(encoder):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text"):
+            ids, sizes = encoder.value.encode(strings(batch.column("text")), START)
+            before = np.concatenate(([START], ids[:-1])).astype(np.uint64)
+            text = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+            inner = ids != START
+            keys, n = np.unique((text << np.uint64(32) | before << np.uint64(16) | ids.astype(np.uint64))[inner], return_counts=True)
+            ends = np.searchsorted(keys, np.arange(1, len(sizes) + 1, dtype=np.uint64) << np.uint64(32))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("row", "doc", "wanted")), pa.array(sizes - 1, pa.int64()),
+                 _packed(keys.astype(np.uint32), ends), _packed(n.astype(np.uint32), ends)],
+                ["row", "doc", "wanted", "n_tokens", "pairs", "n"])
+
+    return run
+
+
+def _count_pairs(buckets: int):
+    """Counts of a task's pairs in all texts and in target texts, and ``uses``, the number of texts that have them, by bucket."""
+
+    def rows(pairs, n_all, n_target, uses) -> pa.RecordBatch:
+        bucket = _bucket(pairs, buckets)
+        order = np.argsort(bucket, kind="stable")
+        which, begins = np.unique(bucket[order], return_index=True)
+        ends = np.append(begins[1:], len(order))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(which), *(_packed(x[order], ends) for x in (pairs, n_all, n_target)), pa.array(np.add.reduceat(uses[order], begins))],
+            ["bucket", "pairs", "n_all", "n_target", "uses"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = (np.zeros(0, np.uint32), *[np.zeros(0, np.int64)] * 3)
+        for batch in by_bytes(batches, "pairs", 8 << 20):
+            pairs, n = _flat(batch.column("pairs"), "<u4"), _flat(batch.column("n"), "<u4").astype(np.int64)
+            wanted = np.repeat(batch.column("wanted").to_numpy(zero_copy_only=False), _sizes(batch.column("pairs")))
+            held = _summed(*map(np.concatenate, zip(held, (pairs, n, n * wanted, np.ones_like(n)), strict=True)))
+            if len(held[0]) > HELD_PAIRS:
+                yield rows(*held)
+                held = tuple(x[:0] for x in held)
+        if len(held[0]):
+            yield rows(*held)
+
+    return run
+
+
+def _merge(parts: pa.Table) -> pa.Table:
+    """One row with the whole counts of a bucket."""
+    pairs, *counts = _summed(_flat(parts.column("pairs"), "<u4"), *(_flat(parts.column(c), "<i8") for c in ("n_all", "n_target")))
+    end = np.array([len(pairs)])
+    return pa.table([parts.column("bucket")[:1], *(_packed(x, end) for x in (pairs, *counts)),
+                     pa.array([sum(parts.column("uses").to_pylist())])], ["bucket", "pairs", "n_all", "n_target", "uses"])
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each token follows another (``own``) and is followed (``context``), in all and in target texts."""
+    total = np.zeros((4, VOCABULARY))
+    for batch in batches:
+        pairs = _flat(batch.column("pairs"), "<u4")
+        counts = [_flat(batch.column(c), "<i8") for c in ("n_all", "n_target")]
+        total += [np.bincount(t, c, VOCABULARY) for t in (pairs & 0xFFFF, pairs >> 16) for c in counts]
+    at = np.flatnonzero(total.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(at)] + [pa.array(t[at].astype(np.int64)) for t in total],
+                                     ["token", "own_all", "own_target", "context_all", "context_target"])
+
+
+def _deal(buckets: int):
+    """A text's pairs, one row for each bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "pairs", 4 << 20):
+            pairs, n = _flat(batch.column("pairs"), "<u4"), _flat(batch.column("n"), "<u4")
+            text = np.repeat(np.arange(batch.num_rows), _sizes(batch.column("pairs")))
+            group = text * buckets + _bucket(pairs, buckets)
+            order = np.argsort(group, kind="stable")
+            which, begins = np.unique(group[order], return_index=True)
+            ends = np.append(begins[1:], len(order))[: len(which)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(numbers), pa.array(np.bincount(at, minlength=len(numbers))),
-                 pa.array(np.bincount(at[wanted], minlength=len(numbers)))], ["ngram", "n_all", "n_target"])
-
-
-def _list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct n-grams, and one row without occurrences that carries its id and length."""
-    hashes = _Hashes()
-    for batch in by_bytes(batches, "text", 1 << 20):
-        texts = strings(batch.column("text"))
-        row = batch.column("row").to_numpy()
-        found = [np.unique(x, return_counts=True) for x in _ngrams(texts, hashes)]
-        sizes = [len(x) for x, _ in found]
-        at = np.concatenate((np.arange(len(row)), np.repeat(np.arange(len(row)), sizes)))
-        rest = sum(sizes)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(row[at]), batch.column("wanted").take(pa.array(at)),
-             pa.array(np.concatenate((mix(row.view(np.uint64)).view(np.int64), *(x for x, _ in found)))),
-             pa.array(np.concatenate((np.zeros(len(row), dtype=np.int64), *(n for _, n in found)))),
-             pa.concat_arrays([batch.column("doc"), pa.nulls(rest, batch.column("doc").type)]),
-             pa.array(np.concatenate(([len(t) for t in texts], np.zeros(rest))).astype(np.int64))],
-            ["row", "wanted", "ngram", "n", "doc", "n_characters"])
-
-
-def _difference(n_words: tuple[int, int], n_pairs: tuple[int, int]) -> Column:
-    """Background minus target log-probability of an n-gram, from its occurrences in other texts; 0 if there are none."""
-    others = F.col("n_all") - F.col("n")
-    in_target = F.col("n_target") - F.when(F.col("wanted"), F.col("n")).otherwise(0)
-    scale = F.when(F.col("ngram") % 2 == 0, F.lit(n_words[0] / max(n_words[1], 1))).otherwise(F.lit(n_pairs[0] / max(n_pairs[1], 1)))
-    ratio = BACKGROUND_SHARE + (1 - BACKGROUND_SHARE) * scale * in_target / others
-    return F.when(others > 0, -F.log(ratio)).otherwise(0.0) if n_words[1] else F.lit(0.0)
-
-
-def score_by_cross_entropy(documents: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                [batch.column("row").take(pa.array(which // buckets)), pa.array((which % buckets).astype(np.int32)),
+                 _packed(pairs[order], ends), _packed(n[order], ends)], ["row", "bucket", "pairs", "n"])
+
+    return run
+
+
+def _judge(tokens):
+    """Each text's sum of loss differences over its pairs in one bucket."""
+
+    def run(texts: pa.Table, model: pa.Table) -> pa.Table:
+        if not len(texts):
+            return pa.table({"row": pa.array([], pa.int64()), "loss": pa.array([], pa.float64())})
+        pairs, n = _flat(texts.column("pairs"), "<u4"), _flat(texts.column("n"), "<u4")
+        at = np.searchsorted(_flat(model.column("pairs"), "<u4"), pairs)
+        loss = np.zeros(len(pairs))
+        for name, sign in (("n_all", 1), ("n_target", -1)):
+            share, context = tokens.value[name]
+            seen = _flat(model.column(name), "<i8")[at]
+            loss += sign * np.log((seen + SMOOTHING * share[pairs & 0xFFFF]) / (context[pairs >> 16] + SMOOTHING))
+        sums = np.bincount(np.repeat(np.arange(len(texts)), _sizes(texts.column("pairs"))), loss * n, len(texts))
+        return pa.table({"row": texts.column("row"), "loss": sums})
+
+    return run
+
+
+def score_by_cross_entropy(documents: DataFrame, target: DataFrame, tokenizer_file: str,
+                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text; ``target`` lists the ids of the documents that the target model learns from.
 
-    Returns the id, ``n_characters``, and ``difference`` per input row: the background model's
-    log-probability of the text's words and word pairs minus the target model's, per character.
-    Low scores mean text like the target. Both models leave out the text that they judge, so
-    n-grams that no other text has don't count. Null or empty texts score null. Without target
-    documents all others score 0. Other columns are ignored.
+    Returns the id, ``n_tokens`` and ``difference`` per input row: the mean loss of the text's tokens under the
+    target model minus that under the background model. Low scores mean text like the target. Target
+    documents are judged by a model that knows them. Null or empty texts score null. Without target
+    documents that model knows nothing, and all tokens are equally likely to it. Other columns are
+    ignored. The tokenizer's ids must stay below 65,535.
     """
-    checkpoint_root(documents.sparkSession)
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc"),
-                            F.col(text_column).cast("string").alias("text"))
+    spark = documents.sparkSession
+    checkpoint_root(spark)
     chosen = target.select(F.col(id_column).alias("doc"), F.lit(True).alias("wanted")).where("doc is not null").distinct().checkpoint()
     if chosen.count() <= BROADCAST_IDS:
         chosen = F.broadcast(chosen)
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
     rows = rows.join(chosen, "doc", "left").select("row", "doc", "text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-
-    counts = (rows.select("text", "wanted").mapInArrow(_count, "ngram long, n_all long, n_target long").groupBy("ngram")
-              .agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")).where("n_all > 1 or ngram in (0, 1)").checkpoint())
-    totals = {r.ngram: (r.n_all, r.n_target) for r in counts.where("ngram in (0, 1)").collect()}
-
-    kind = rows.schema["doc"].dataType
-    fields = [("row", T.LongType()), ("wanted", T.BooleanType()), ("ngram", T.LongType()), ("n", T.LongType()), ("doc", kind),
-              ("n_characters", T.LongType())]
-    listed = rows.mapInArrow(_list_ngrams, T.StructType([T.StructField(*f) for f in fields]))
-    # Frequent n-grams have a row per text at most; Spark splits their partitions in this join.
-    judged = listed.join(counts.hint("merge"), "ngram", "left").withColumn(
-        "part", F.when((F.col("n") > 0) & F.col("n_all").isNotNull(), F.col("n") * _difference(totals.get(0, (0, 0)), totals.get(1, (0, 0)))))
-    return (judged.groupBy("row").agg(F.first("doc", ignorenulls=True).alias(id_column), F.max("n_characters").alias("n_characters"),
-                                      F.coalesce(F.sum("part"), F.lit(0.0)).alias("sum"))
-            .select(id_column, "n_characters", F.when(F.col("n_characters") > 0, F.col("sum") / F.col("n_characters")).alias("difference")))
+    encoder = spark.sparkContext.broadcast(WordEncoder.from_file(tokenizer_file))
+    path, kind = scratch_path(spark, "token-pairs"), rows.schema["doc"].dataType.simpleString()
+    (rows.mapInArrow(_list_pairs(encoder), f"row long, doc {kind}, wanted boolean, n_tokens long, pairs binary, n binary")
+     .write.option("compression", "zstd").parquet(path))
+    texts = spark.read.parquet(path)
+
+    total = texts.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    buckets = 1 + total // BUCKET_PAIRS
+    packed = "bucket int, pairs binary, n_all binary, n_target binary, uses long"
+    model = texts.mapInArrow(_count_pairs(buckets), packed).groupBy("bucket").applyInArrow(_merge, packed).checkpoint()
+    # One row a token of the vocabulary, at most.
+    found = model.mapInArrow(_count_tokens, "token long, own_all long, own_target long, context_all long, context_target long").groupBy("token").agg(
+        *(F.sum(f"{a}_{b}").alias(f"{a}_{b}") for a in ("own", "context") for b in ("all", "target"))).toPandas()
+    known = {}
+    for name in ("all", "target"):
+        own, context = np.zeros(VOCABULARY), np.zeros(VOCABULARY)
+        own[found["token"]], context[found["token"]] = found[f"own_{name}"], found[f"context_{name}"]
+        known[f"n_{name}"] = ((own + 1) / (own.sum() + VOCABULARY), context)
+    tokens = spark.sparkContext.broadcast(known)
+
+    # A pair that most texts have makes its bucket large; such buckets are dealt to several tasks.
+    model = model.withColumn("parts", F.ceil(F.col("uses") / BUCKET_PAIRS).cast("int"))
+    dealt = (texts.mapInArrow(_deal(buckets), "row long, bucket int, pairs binary, n binary").join(model.select("bucket", "parts"), "bucket")
+             .withColumn("part", F.pmod(F.xxhash64("row"), "parts").cast("int")).drop("parts"))
+    counts = model.select("bucket", "pairs", "n_all", "n_target", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    losses = (dealt.groupBy("bucket", "part").cogroup(counts.groupBy("bucket", "part")).applyInArrow(_judge(tokens), "row long, loss double")
+              .groupBy("row").agg(F.sum("loss").alias("loss")))
+    return texts.select("row", "doc", "n_tokens").join(losses, "row", "left").select(
+        F.col("doc").alias(id_column), "n_tokens", F.when(F.col("n_tokens") > 0, F.col("loss") / F.col("n_tokens")).alias("difference"))

@@ -15,9 +15,11 @@ from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.neighbour_search import nearest_neighbours
 from ledgerloom.llm.ngram_scoring import score_by_cross_entropy
 from ledgerloom.llm.pivot_index import top_inner_products
+from ledgerloom.llm.secret_scan import certain_label, find_candidates, frequent_words, scan_secrets, train_secret_forest
+from ledgerloom.llm.separator_scan import count_document_tokens, write_flat_files
 from ledgerloom.llm.token_files import read_token_files, write_token_files
 from ledgerloom.llm.whitening import fit_whitening, identity_error, whiten
-from ledgerloom.session import scratch_path
+from ledgerloom.session import checkpoint_root, scratch_path
 from ledgerloom.sources.tables import read_table
 
 END_ID = 0
@@ -81,6 +83,23 @@ def token_ids_of_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_token_files(files)
 
 
+def token_counts_of_flat_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the corpus as flat token files, then count every document's tokens from the files alone."""
+    written = write_flat_files(read_table(spark, root, "documents"), scratch_path(spark, "flat-ids"), tokenizer_file())
+    paths = [r.path for r in written.select("path").distinct().collect()]
+    return count_document_tokens(spark, paths).join(written, ["path", "document"]).select("doc_id", "start", "n_tokens", "complete")
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Scan all documents; certain findings of documents that aren't held out are labelled."""
+    checkpoint_root(spark)
+    documents = read_table(spark, root, "documents")
+    dictionary = frequent_words(documents)
+    candidates = find_candidates(documents).checkpoint()
+    labelled = candidates.where(~held_out()).withColumn("label", certain_label())
+    return scan_secrets(candidates, train_secret_forest(labelled, dictionary), dictionary)
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector, on components in steps of 1/1024."""
     table = read_table(spark, root, "embeddings")
@@ -93,7 +112,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much every document reads like those that were labelled as good."""
     good = read_table(spark, root, "labels").where("quality = 1").select("doc_id")
-    return score_by_cross_entropy(read_table(spark, root, "documents"), good)
+    return score_by_cross_entropy(read_table(spark, root, "documents"), good, tokenizer_file())
 
 
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:

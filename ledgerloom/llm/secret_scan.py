@@ -104,8 +104,10 @@ def describe_candidates(candidates: DataFrame, dictionary: list[str]) -> DataFra
             .withColumn("folder", F.coalesce(F.regexp_extract("path", r"^([^\d]*)", 1), F.lit(""))))
 
 
-def train_secret_forest(findings: DataFrame, dictionary: list[str], seed: int = 0) -> PipelineModel:
-    """Fit the forest on candidates with a ``label`` of 1 for secrets and 0 for others; both must occur."""
+def train_secret_forest(findings: DataFrame, dictionary: list[str], seed: int = 0) -> PipelineModel | None:
+    """Fit the forest on candidates with a ``label`` of 1 for secrets and 0 for others; None unless both occur."""
+    if findings.agg(F.count_distinct("label")).first()[0] < 2:
+        return None
     sample = describe_candidates(findings.where("label is not null"), dictionary).orderBy(F.xxhash64("candidate", "before", "after"), "candidate").limit(TRAINING)
     words = FeatureHasher(inputCols=["word_before", "word_after", "folder"], outputCol="words", numFeatures=256)
     both = VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features")
@@ -113,8 +115,10 @@ def train_secret_forest(findings: DataFrame, dictionary: list[str], seed: int =
     return Pipeline(stages=[words, both, forest]).fit(sample.withColumn("label", F.col("label").cast("double")))
 
 
-def scan_secrets(candidates: DataFrame, forest: PipelineModel, dictionary: list[str], threshold: float = 0.5) -> DataFrame:
-    """Candidates that the forest takes for secrets, with their ``probability``."""
+def scan_secrets(candidates: DataFrame, forest: PipelineModel | None, dictionary: list[str], threshold: float = 0.5) -> DataFrame:
+    """Candidates that the forest takes for secrets, with their ``probability``; without a forest nothing is removed, and it is null."""
+    if forest is None:
+        return candidates.withColumn("probability", F.lit(None).cast("double"))
     judged = forest.transform(describe_candidates(candidates, dictionary))
     return (judged.withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= threshold)
             .select(*candidates.columns, "probability"))

@@ -7,6 +7,7 @@ separators stand; a prefix scan over one summary row per block supplies what cam
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 import numpy as np
@@ -14,11 +15,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import by_bytes
 from ledgerloom.llm.token_files import file_system
+from ledgerloom.llm.word_encoder import WordEncoder, strings
 from ledgerloom.session import checkpoint_root
 
 
-def count_document_tokens(spark: SparkSession, paths: Iterable[str], end_id: int, id_type: str = "<u4",
+#: Closes a document; larger than any id of the vocabulary, so that no text can produce it.
+END_ID = 65_535
+
+
+def write_flat_files(documents: DataFrame, folder: str, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Write all documents' ids to files without an index, in two bytes each; null texts count as empty.
+
+    Each task writes one file. Returns ``path``, ``document`` (its number in the file) and the id of every document.
+    """
+    spark = documents.sparkSession
+    checkpoint_root(spark)
+    encoder = spark.sparkContext.broadcast(WordEncoder.from_file(tokenizer_file))
+    rows = documents.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
+
+    def run(batches):
+        name, stream, n = f"{folder}/{uuid.uuid4().hex}.u16", None, 0
+        for batch in by_bytes(batches, "text", 4 << 20):
+            if stream is None:
+                system, path = file_system(name)
+                system.create_dir(path.rsplit("/", 1)[0], recursive=True)
+                stream = system.open_output_stream(path)
+            ids, sizes = encoder.value.encode(strings(batch.column("text")), END_ID)
+            if np.count_nonzero(ids >= END_ID) != len(sizes):
+                raise ValueError("the vocabulary doesn't fit two bytes an id")
+            stream.write(ids.astype("<u2").tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(sizes)), pa.array(range(n, n + len(sizes)), pa.int64()), batch.column("doc")],
+                                             ["path", "document", "doc"])
+            n += len(sizes)
+        if stream:
+            stream.close()
+
+    kind = rows.schema["doc"].dataType.simpleString()
+    return rows.mapInArrow(run, f"path string, document long, doc {kind}").withColumnRenamed("doc", id_column).checkpoint()
+
+
+def count_document_tokens(spark: SparkSession, paths: Iterable[str], end_id: int = END_ID, id_type: str = "<u2",
                           block_ids: int = 1 << 22) -> DataFrame:
     """One row per document: ``path``, ``document`` (its number in the file), ``start``, ``n_tokens`` and ``complete``.
 

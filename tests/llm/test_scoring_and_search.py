@@ -1,15 +1,22 @@
 """Top-k search, cross-entropy scores, separator scan and secret scan on small tables built for the tests."""
 
+import math
+import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from ledgerloom.llm import pivot_index
-from ledgerloom.llm.ngram_scoring import score_by_cross_entropy
+from ledgerloom.llm import ngram_scoring, pivot_index
+from ledgerloom.llm.ngram_scoring import SMOOTHING, START, VOCABULARY, score_by_cross_entropy
 from ledgerloom.llm.pivot_index import top_inner_products
 from ledgerloom.llm.secret_scan import certain_label, find_candidates, frequent_words, scan_secrets, train_secret_forest
-from ledgerloom.llm.separator_scan import count_document_tokens
+from ledgerloom.llm.separator_scan import count_document_tokens, write_flat_files
+
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def test_top_k_is_exact(spark, monkeypatch):
@@ -30,30 +37,60 @@ def test_top_k_is_exact(spark, monkeypatch):
     assert top_inner_products(df.limit(0), df.limit(0)).collect() == []
 
 
-def test_target_like_text_scores_lower(spark):
+def brute_scores(rows, target):
+    """Loss differences of every text, by the definition of the two models."""
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    texts = [(i, tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in rows]
+    models = []
+    for chosen in ([ids for i, ids in texts if i in target], [ids for _, ids in texts]):
+        pairs = Counter(p for ids in chosen for p in zip([START, *ids], ids))
+        own, context = Counter(), Counter()
+        for (v, w), n in pairs.items():
+            own[w] += n
+            context[v] += n
+        share = lambda w, own=own, n=sum(own.values()): (own[w] + 1) / (n + VOCABULARY)
+        models.append(lambda v, w, pairs=pairs, context=context, share=share:
+                      math.log((pairs[v, w] + SMOOTHING * share(w)) / (context[v] + SMOOTHING)))
+    return [(i, len(ids), sum(models[1](v, w) - models[0](v, w) for v, w in zip([START, *ids], ids)) / len(ids) if ids else None) for i, ids in texts]
+
+
+@pytest.mark.parametrize("pairs_at_a_time", [200, 6_000_000])
+def test_scores_equal_their_definition(spark, monkeypatch, pairs_at_a_time):
+    monkeypatch.setattr(ngram_scoring, "BUCKET_PAIRS", pairs_at_a_time)
+    monkeypatch.setattr(ngram_scoring, "HELD_PAIRS", 300)
     rng = random.Random(0)
-    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(80))
-    rows = [(i, text("abcde" if i % 2 else "vwxyz"), 1) for i in range(80)] + [(None, None, 1), (500, "", 1), (3, "abc abc", 1)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, n int")
-    got = score_by_cross_entropy(df, df.where("doc_id % 4 = 1").select("doc_id")).collect()
-    score = {r.doc_id: r.difference for r in got if r.doc_id != 3}
-    assert len(got) == len(rows) and score[None] is None and score[500] is None
-    assert max(score[i] for i in range(5, 80, 2)) < min(score[i] for i in range(0, 80, 2))
-    assert score_by_cross_entropy(df.limit(0), df.select("doc_id").limit(0)).collect() == []
+    words = ["the", "cat", "天地", "где", "  ", "a.b", "é", "<|endoftext|>", "12"]
+    rows = [(i, " ".join(rng.choices(words[i % 3 :], k=rng.randrange(1, 60)))) for i in range(60)]
+    rows += [(None, None), (100, ""), (3, "the cat"), (3, "the cat"), (101, "the cat 天地 " * 20_000)]
+    target = {1, 3, 7, 30, 999}
+    df = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n_tokens int").repartition(5)
+    got = score_by_cross_entropy(df, spark.createDataFrame([(i,) for i in [*target, None, 3]], "doc_id long"), TOKENIZER).collect()
+    key = lambda r: tuple(-1 if x is None else x for x in r[:2])
+    for a, b in zip(sorted(map(tuple, got), key=key), sorted(brute_scores(rows, target), key=key), strict=True):
+        assert a[:2] == b[:2] and (a[2] is b[2] is None or abs(a[2] - b[2]) < 1e-9)
+    assert score_by_cross_entropy(df.limit(0), df.select("doc_id").limit(0), TOKENIZER).collect() == []
 
 
-def test_letters_of_rare_scripts_tell_texts_apart(spark):
+def test_target_like_text_scores_lower(spark):
     rng = random.Random(0)
-    latin = "".join(map(chr, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7)]))
     text = lambda letters, k, gap: gap.join("".join(rng.choices(letters, k=k)) for _ in range(80))
-    rows = [(i, text(latin, 5, " ")) for i in range(300)]
-    rows += [(1000 + i, text("абв" if i % 2 else "где", 3, " ")) for i in range(40)]
+    rows = [(i, text("abcde" if i % 2 else "vwxyz", 5, " ")) for i in range(80)]
     rows += [(2000 + i, text("天地人日月" if i % 2 else "山水火木土", 3, "")) for i in range(40)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    got = score_by_cross_entropy(df, df.where("doc_id >= 1000 and doc_id % 4 = 1").select("doc_id")).collect()
-    score = {r.doc_id: r.difference for r in got}
-    for first in (1000, 2000):
-        assert max(score[i] for i in range(first + 3, first + 40, 4)) < min(score[i] for i in range(first, first + 40, 2))
+    score = {r.doc_id: r.difference for r in score_by_cross_entropy(df, df.where("doc_id % 4 = 1").select("doc_id"), TOKENIZER).collect()}
+    for first, n in ((0, 80), (2000, 40)):  # ids that are 3 more than a multiple of 4 are like the target, but not in it
+        assert max(score[i] for i in range(first + 3, first + n, 4)) < min(score[i] for i in range(first, first + n, 2))
+
+
+def test_end_markers_inside_texts_close_no_document(spark, tmp_path):
+    texts = ["a b", "x <|endoftext|> y <|endoftext|>", None, "<|endoftext|>", "", "a b", "word " * 200_000]
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "no id", "x")], "doc_id long, text string, path string").repartition(3)
+    written = write_flat_files(df, str(tmp_path), TOKENIZER)
+    counts = count_document_tokens(spark, [r.path for r in written.select("path").distinct().collect()], block_ids=1000)
+    got = {r.doc_id: (r.n_tokens, r.complete) for r in counts.join(written, ["path", "document"]).collect()}
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert got == {i: (len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1, True) for i, t in [*enumerate(texts), (None, "no id")]}
+    assert write_flat_files(df.limit(0), str(tmp_path), TOKENIZER).collect() == []
 
 
 @pytest.mark.parametrize("block", [1, 3, 1000])
@@ -61,7 +98,7 @@ def test_documents_across_blocks(spark, tmp_path, block):
     files = {"a": [5, 6, 0, 0, 7, 7, 7, 7, 0], "b": [1, 2, 3, 4], "c": [], "d": [0], "e": [9, 0, 9]}
     for name, ids in files.items():
         (tmp_path / name).write_bytes(np.array(ids, "<u4").tobytes())
-    got = count_document_tokens(spark, [str(tmp_path / n) for n in files], 0, block_ids=block).collect()
+    got = count_document_tokens(spark, [str(tmp_path / n) for n in files], 0, "<u4", block_ids=block).collect()
     assert sorted((r.path[-1], r.document, r.start, r.n_tokens, r.complete) for r in got) == [
         ("a", 0, 0, 3, True), ("a", 1, 3, 1, True), ("a", 2, 4, 5, True), ("b", 0, 0, 4, False), ("d", 0, 0, 1, True),
         ("e", 0, 0, 2, True), ("e", 1, 2, 1, False)]
@@ -85,6 +122,9 @@ def test_forest_drops_false_findings(spark):
     got = scan_secrets(found, train_secret_forest(learn, words), words).collect()
     assert sorted(r.doc_id for r in got) == list(range(0, 300, 3))
     assert find_candidates(df.limit(0)).collect() == []
+    for label in ("1", "0", "cast(null as int)"):
+        forest = train_secret_forest(learn.selectExpr("*").withColumn("label", F.expr(label)), words)
+        assert scan_secrets(found, forest, words).count() == found.count()  # nothing to tell secrets by
 
 
 def test_named_values_are_candidates_whatever_their_form(spark):
