@@ -30,6 +30,8 @@ HELD_PAIRS = 3_000_000
 VOCABULARY, START = 1 << 16, (1 << 16) - 1
 #: Weight of a token's own share against the counts of the pair.
 SMOOTHING = 10.0
+#: Columns of pair counts: a bucket's pairs with their counts, and the number of texts that have them.
+COUNTS = ["bucket", "size", "pairs", "n_all", "n_target", "uses"]
 #: Target ids up to which they go to all executors, so that no text is shuffled.
 BROADCAST_IDS = 2_000_000
 
@@ -40,6 +42,20 @@ def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def _squeezed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Runs of numbers as compressed binary values, byte by byte, since high bytes are alike."""
+    return pa.array([pa.compress(values[a:b].view(np.uint8).reshape(b - a, -1).T.tobytes(), "zstd", asbytes=True)
+                     for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)], pa.binary())
+
+
+def _expanded(table, name: str) -> np.ndarray:
+    """All numbers of a column of compressed runs; ``size`` has their lengths."""
+    kind = np.dtype("<u4" if name == "pairs" else "<i8")
+    runs = [np.frombuffer(pa.decompress(x, n * kind.itemsize, "zstd", asbytes=True), np.uint8).reshape(kind.itemsize, n).T.tobytes()
+            for x, n in zip(table.column(name).to_pylist(), table.column("size").to_pylist(), strict=True)]
+    return np.frombuffer(b"".join(runs), dtype=kind)
+
+
 def _flat(column, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
@@ -85,8 +101,8 @@ def _count_pairs(buckets: int):
         which, begins = np.unique(bucket[order], return_index=True)
         ends = np.append(begins[1:], len(order))
         return pa.RecordBatch.from_arrays(
-            [pa.array(which), *(_packed(x[order], ends) for x in (pairs, n_all, n_target)), pa.array(np.add.reduceat(uses[order], begins))],
-            ["bucket", "pairs", "n_all", "n_target", "uses"])
+            [pa.array(which), pa.array(ends - begins), *(_squeezed(x[order], ends) for x in (pairs, n_all, n_target)),
+             pa.array(np.add.reduceat(uses[order], begins))], COUNTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (np.zeros(0, np.uint32), *[np.zeros(0, np.int64)] * 3)
@@ -105,18 +121,17 @@ def _count_pairs(buckets: int):
 
 def _merge(parts: pa.Table) -> pa.Table:
     """One row with the whole counts of a bucket."""
-    pairs, *counts = _summed(_flat(parts.column("pairs"), "<u4"), *(_flat(parts.column(c), "<i8") for c in ("n_all", "n_target")))
-    end = np.array([len(pairs)])
-    return pa.table([parts.column("bucket")[:1], *(_packed(x, end) for x in (pairs, *counts)),
-                     pa.array([sum(parts.column("uses").to_pylist())])], ["bucket", "pairs", "n_all", "n_target", "uses"])
+    found = _summed(*(_expanded(parts, c) for c in ("pairs", "n_all", "n_target")))
+    end = np.array([len(found[0])])
+    return pa.table([parts.column("bucket")[:1], pa.array(end), *(_squeezed(x, end) for x in found),
+                     pa.array([sum(parts.column("uses").to_pylist())])], COUNTS)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each token follows another (``own``) and is followed (``context``), in all and in target texts."""
     total = np.zeros((4, VOCABULARY))
     for batch in batches:
-        pairs = _flat(batch.column("pairs"), "<u4")
-        counts = [_flat(batch.column(c), "<i8") for c in ("n_all", "n_target")]
+        pairs, *counts = (_expanded(batch, c) for c in ("pairs", "n_all", "n_target"))
         total += [np.bincount(t, c, VOCABULARY) for t in (pairs & 0xFFFF, pairs >> 16) for c in counts]
     at = np.flatnonzero(total.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(at)] + [pa.array(t[at].astype(np.int64)) for t in total],
@@ -148,11 +163,11 @@ def _judge(tokens):
         if not len(texts):
             return pa.table({"row": pa.array([], pa.int64()), "loss": pa.array([], pa.float64())})
         pairs, n = _flat(texts.column("pairs"), "<u4"), _flat(texts.column("n"), "<u4")
-        at = np.searchsorted(_flat(model.column("pairs"), "<u4"), pairs)
+        at = np.searchsorted(_expanded(model, "pairs"), pairs)
         loss = np.zeros(len(pairs))
         for name, sign in (("n_all", 1), ("n_target", -1)):
             share, context = tokens.value[name]
-            seen = _flat(model.column(name), "<i8")[at]
+            seen = _expanded(model, name)[at]
             loss += sign * np.log((seen + SMOOTHING * share[pairs & 0xFFFF]) / (context[pairs >> 16] + SMOOTHING))
         sums = np.bincount(np.repeat(np.arange(len(texts)), _sizes(texts.column("pairs"))), loss * n, len(texts))
         return pa.table({"row": texts.column("row"), "loss": sums})
@@ -185,7 +200,7 @@ def score_by_cross_entropy(documents: DataFrame, target: DataFrame, tokenizer_fi
 
     total = texts.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     buckets = 1 + total // BUCKET_PAIRS
-    packed = "bucket int, pairs binary, n_all binary, n_target binary, uses long"
+    packed = "bucket int, size long, pairs binary, n_all binary, n_target binary, uses long"
     model = texts.mapInArrow(_count_pairs(buckets), packed).groupBy("bucket").applyInArrow(_merge, packed).checkpoint()
     # One row a token of the vocabulary, at most.
     found = model.mapInArrow(_count_tokens, "token long, own_all long, own_target long, context_all long, context_target long").groupBy("token").agg(
@@ -201,7 +216,7 @@ def score_by_cross_entropy(documents: DataFrame, target: DataFrame, tokenizer_fi
     model = model.withColumn("parts", F.ceil(F.col("uses") / BUCKET_PAIRS).cast("int"))
     dealt = (texts.mapInArrow(_deal(buckets), "row long, bucket int, pairs binary, n binary").join(model.select("bucket", "parts"), "bucket")
              .withColumn("part", F.pmod(F.xxhash64("row"), "parts").cast("int")).drop("parts"))
-    counts = model.select("bucket", "pairs", "n_all", "n_target", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    counts = model.select("bucket", "size", "pairs", "n_all", "n_target", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     losses = (dealt.groupBy("bucket", "part").cogroup(counts.groupBy("bucket", "part")).applyInArrow(_judge(tokens), "row long, loss double")
               .groupBy("row").agg(F.sum("loss").alias("loss")))
     return texts.select("row", "doc", "n_tokens").join(losses, "row", "left").select(
