@@ -214,7 +214,9 @@ def score_by_cross_entropy(documents: DataFrame, target: DataFrame, tokenizer_fi
 
     # A pair that most texts have makes its bucket large; such buckets are dealt to several tasks.
     model = model.withColumn("parts", F.ceil(F.col("uses") / BUCKET_PAIRS).cast("int"))
-    dealt = (texts.mapInArrow(_deal(buckets), "row long, bucket int, pairs binary, n binary").join(model.select("bucket", "parts"), "bucket")
+    # There is one bucket for every BUCKET_PAIRS tokens, so their numbers of parts fit every executor.
+    parts = F.broadcast(model.select("bucket", "parts"))
+    dealt = (texts.mapInArrow(_deal(buckets), "row long, bucket int, pairs binary, n binary").join(parts, "bucket")
              .withColumn("part", F.pmod(F.xxhash64("row"), "parts").cast("int")).drop("parts"))
     counts = model.select("bucket", "size", "pairs", "n_all", "n_target", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     losses = (dealt.groupBy("bucket", "part").cogroup(counts.groupBy("bucket", "part")).applyInArrow(_judge(tokens), "row long, loss double")
