@@ -139,19 +139,22 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _deal(buckets: int):
-    """A text's pairs, one row for each bucket."""
+    """The pairs of many texts, one row for each bucket; ``rows`` and ``sizes`` tell whose pairs follow each other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "pairs", 4 << 20):
+        for batch in by_bytes(batches, "pairs", 8 << 20):
             pairs, n = _flat(batch.column("pairs"), "<u4"), _flat(batch.column("n"), "<u4")
             text = np.repeat(np.arange(batch.num_rows), _sizes(batch.column("pairs")))
-            group = text * buckets + _bucket(pairs, buckets)
+            group = _bucket(pairs, buckets).astype(np.int64) * batch.num_rows + text
             order = np.argsort(group, kind="stable")
-            which, begins = np.unique(group[order], return_index=True)
-            ends = np.append(begins[1:], len(order))[: len(which)]
+            which, begins, sizes = np.unique(group[order], return_index=True, return_counts=True)
+            bucket, first = np.unique(which // max(batch.num_rows, 1), return_index=True)
+            last = np.append(first[1:], len(which))[: len(first)]
+            ends = np.append(begins, len(order))[last]
+            rows = batch.column("row").to_numpy()[which % max(batch.num_rows, 1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(which // buckets)), pa.array((which % buckets).astype(np.int32)),
-                 _packed(pairs[order], ends), _packed(n[order], ends)], ["row", "bucket", "pairs", "n"])
+                [pa.array(bucket.astype(np.int32)), _packed(rows, last), _packed(sizes.astype(np.uint32), last),
+                 _packed(pairs[order], ends), _packed(n[order], ends)], ["bucket", "rows", "sizes", "pairs", "n"])
 
     return run
 
@@ -169,8 +172,9 @@ def _judge(tokens):
             share, context = tokens.value[name]
             seen = _expanded(model, name)[at]
             loss += sign * np.log((seen + SMOOTHING * share[pairs & 0xFFFF]) / (context[pairs >> 16] + SMOOTHING))
-        sums = np.bincount(np.repeat(np.arange(len(texts)), _sizes(texts.column("pairs"))), loss * n, len(texts))
-        return pa.table({"row": texts.column("row"), "loss": sums})
+        rows, sizes = _flat(texts.column("rows"), "<i8"), _flat(texts.column("sizes"), "<u4")
+        sums = np.bincount(np.repeat(np.arange(len(rows)), sizes), loss * n, len(rows))
+        return pa.table({"row": rows, "loss": sums})
 
     return run
 
@@ -216,8 +220,8 @@ def score_by_cross_entropy(documents: DataFrame, target: DataFrame, tokenizer_fi
     model = model.withColumn("parts", F.ceil(F.col("uses") / BUCKET_PAIRS).cast("int"))
     # There is one bucket for every BUCKET_PAIRS tokens, so their numbers of parts fit every executor.
     parts = F.broadcast(model.select("bucket", "parts"))
-    dealt = (texts.mapInArrow(_deal(buckets), "row long, bucket int, pairs binary, n binary").join(parts, "bucket")
-             .withColumn("part", F.pmod(F.xxhash64("row"), "parts").cast("int")).drop("parts"))
+    dealt = (texts.mapInArrow(_deal(buckets), "bucket int, rows binary, sizes binary, pairs binary, n binary").join(parts, "bucket")
+             .withColumn("part", F.pmod(F.xxhash64("rows"), "parts").cast("int")).drop("parts"))
     counts = model.select("bucket", "size", "pairs", "n_all", "n_target", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     losses = (dealt.groupBy("bucket", "part").cogroup(counts.groupBy("bucket", "part")).applyInArrow(_judge(tokens), "row long, loss double")
               .groupBy("row").agg(F.sum("loss").alias("loss")))
