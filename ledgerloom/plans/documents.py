@@ -232,6 +232,35 @@ def final_verdicts(spark, root) -> DataFrame:
         F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("verdict"))
 
 
+def invoice_register(spark, root):
+    """Every received invoice once, with its state after automatic approval and human review, and what is payable."""
+    t = Tables(spark, root)
+    reviews = t.review_outcomes.groupBy("doc_id").agg(F.max(F.struct("reviewed_at", "review_id", "verdict", "corrected_total")).alias("review"))
+    return register_invoices(process_invoice_documents(spark, root).join(t.inbox_documents.select("doc_id", "received_at"), "doc_id").join(
+        reviews, "doc_id", "left"), t.fx_rates)
+
+
+def register_invoices(records: DataFrame, rates: DataFrame) -> DataFrame:
+    """One row per vendor and invoice number, from records with ``received_at`` and their latest ``review`` or null.
+
+    The document last reviewed speaks for its invoice, else the one received first. Both are picked in one
+    aggregation that combines before the shuffle, so an invoice sent very often is no burden.
+    """
+    document = F.struct("doc_id", "invoice_date", "currency", "total", "needs_review")
+    invoices = records.groupBy(F.lower(strip_ws(F.col("vendor"))).alias("vendor_key"), "invoice_number").agg(
+        F.max(F.when(F.col("review").isNotNull(), F.struct("review", document.alias("document")))).alias("_last"),
+        F.min(F.struct("received_at", document.alias("document"))).alias("_first"), F.count("*").alias("copies"))
+    reviewed, corrected = F.col("_last").isNotNull(), F.col("_last.review.corrected_total")
+    known = invoices.select("*", F.coalesce("_last.document", "_first.document").alias("d"))
+    status = F.when(reviewed, F.col("_last.review.verdict")).when(F.col("d.needs_review"), "pending").otherwise("auto_approved")
+    finite = ~F.isnan(corrected) & (F.abs(corrected) < float("inf"))
+    total = F.when((status == "corrected") & finite, corrected).otherwise(F.col("d.total"))
+    rows = known.select("vendor_key", "invoice_number", "d.doc_id", "d.invoice_date", "d.currency", status.alias("status"), round_money(total).alias("total"), "copies")
+    return rows.join(rates.select("currency", "usd_per_unit"), "currency", "left").select(
+        "vendor_key", "invoice_number", "doc_id", "invoice_date", "currency", "status", "total",
+        round_money(F.col("total") * F.col("usd_per_unit")).alias("total_usd"), "copies")
+
+
 def review_outcomes_by_reason(spark, root):
     q = invoice_review_queue(spark, root).select("doc_id", "review_reasons")
     j = q.join(final_verdicts(spark, root), "doc_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import round_money
 from ledgerloom.functions.text import with_match_key
 from ledgerloom.operators import listings as L
+from ledgerloom.operators.links import unqueued_links
 from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.tables import Tables
 
@@ -116,17 +117,21 @@ def host_of(url: Column) -> Column:
     return F.when(L.classify_url(url)["is_local"], F.lit("(local)")).otherwise(authority)
 
 
+def priced_offers(spark, root):
+    """Current in-stock offers with their price in dollars and ``product_key``, the same for spellings of one product."""
+    offers = latest_listing_snapshot(spark, root).where("in_stock and price is not null")
+    rates = Tables(spark, root).fx_rates.where("usd_per_unit is not null").select("currency", "usd_per_unit")
+    priced = offers.join(rates, "currency").withColumn("price_usd", round_money(F.col("price") * F.col("usd_per_unit")))
+    return with_match_key(priced.withColumn("host", host_of(F.col("page_url"))), "name", "product_key").where("product_key != ''")
+
+
 def cheapest_offers(spark, root):
     """The cheapest current in-stock offer of every product, compared in dollars across shops.
 
     Names that differ only in case, accents or punctuation are one product.
     """
-    offers = latest_listing_snapshot(spark, root).where("in_stock and price is not null")
-    rates = Tables(spark, root).fx_rates.where("usd_per_unit is not null").select("currency", "usd_per_unit")
-    priced = offers.join(rates, "currency").withColumn("price_usd", round_money(F.col("price") * F.col("usd_per_unit")))
-    keyed = with_match_key(priced.withColumn("host", host_of(F.col("page_url"))), "name", "product_key").where("product_key != ''")
     best = F.min(F.struct("price_usd", "page_id", "pos", "url"))
-    return keyed.groupBy("product_key").agg(F.count("*").alias("offers"), F.count_distinct("host").alias("hosts"), best.alias("best")).select(
+    return priced_offers(spark, root).groupBy("product_key").agg(F.count("*").alias("offers"), F.count_distinct("host").alias("hosts"), best.alias("best")).select(
         "product_key", "offers", "hosts", F.col("best.price_usd").alias("best_price_usd"), "best.page_id", "best.pos", "best.url")
 
 
@@ -152,6 +157,13 @@ def listing_price_history(spark, root):
         "url", "page_id", "fetched_at", "old_price", F.col("price").alias("new_price"))
 
 
+def grow_crawl_queue(spark, root):
+    """Web pages to crawl next: allowed pages link to them, robots rules allow them, and nobody queued or fetched them."""
+    t, rules = Tables(spark, root), _rules(spark, root)
+    pages = L.robots_decisions(_ok_pages(spark, root).select("page_id", "url", "html"), rules).where("allowed")
+    return unqueued_links(pages, t.crawl_targets.select("url").unionAll(t.listing_pages.select("url")), rules)
+
+
 def crawl(targets: DataFrame, robots: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Fetch a queue's web pages once each; return their products, and the pages that gave none with the reason.
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import parse_amount_unrounded, parse_quantity, round_money
 from ledgerloom.functions.dates import parse_sales_date
 from ledgerloom.functions.text import title_case
+from ledgerloom.operators.header_hints import suggest_columns
 from ledgerloom.operators.prefix import global_offsets
 from ledgerloom.operators.sales import CANONICAL, CLEAN_COLUMNS, SalesRun, input_order, merge_orders, money_sum
+from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.tables import SharedResults, Tables
 
 
@@ -233,6 +235,12 @@ def header_layout_inventory(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("exports"), F.first("unmapped").alias("unmapped"), F.first("missing").alias("missing"))
 
 
+def suggest_header_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Which canonical column each unknown header may stand for, to extend the alias table."""
+    checkpoint_root(spark)
+    return suggest_columns(sales_run(spark, root))
+
+
 def unknown_country_values(spark: SparkSession, root: str) -> DataFrame:
     run = sales_run(spark, root)
     unknown = run.country_map.where(~F.col("known")).select(F.col("value").alias("_v"), "key")
