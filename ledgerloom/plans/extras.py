@@ -12,7 +12,7 @@ from ledgerloom.operators.documents import REVIEW_THRESHOLD, extract_invoices, g
 from ledgerloom.operators.sales import CANONICAL, SalesRun
 from ledgerloom.plans import documents as doc
 from ledgerloom.plans import listings, sales
-from ledgerloom.session import checkpoint_root, scratch_path
+from ledgerloom.session import checkpoint_root, scratch_path, stored
 from ledgerloom.sinks.files import read_table_set, row_counts, write_csv, write_json_lines, write_outcomes, write_table_set
 from ledgerloom.sources.folders import read_whole_files
 from ledgerloom.sources.tables import Tables
@@ -135,10 +135,10 @@ def near_duplicate_documents(spark: SparkSession, root: str, threshold: float =
     checkpoint_root(spark)
     docs = Tables(spark, root).inbox_documents.select("doc_id", "text")
     words = F.filter(F.split(F.lower("text"), WS_CLASS + "+", -1), lambda w: w != "")
-    staged = docs.select("doc_id", words.alias("w"))
-    shingles = F.when(F.size("w") >= 5, F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.size("w") - 5), lambda i: F.array_join(F.slice("w", i + 1, 5), " "))))
-    sh = staged.select("doc_id", shingles.alias("sh")).where(F.col("sh").isNotNull())
+    # A lambda over the words splits a text once, not once a shingle.
+    shingles = F.transform(F.array(words), lambda w: F.when(F.size(w) >= 5, F.array_distinct(F.transform(
+        F.sequence(F.lit(0), F.size(w) - 5), lambda i: F.array_join(F.slice(w, i + 1, 5), " ")))))[0]
+    sh = stored(docs.select("doc_id", shingles.alias("sh")), "shingles").where(F.col("sh").isNotNull())
     sh = sh.withColumn("set_id", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256))
     reps = sh.groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.first("sh").alias("sh")).checkpoint(eager=True)
     bases = reps.select("rep", "sh", F.transform("sh", lambda s: F.xxhash64(s)).alias("_b"))

@@ -1,6 +1,7 @@
 """Values and rows that are malformed, very large, or edited copies, all made up for the tests."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -54,3 +55,12 @@ def test_edited_documents_are_found(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/inbox_documents.parquet")
     got = {(r.doc_a, r.doc_b) for r in near_duplicate_documents(spark, str(tmp_path)).collect()}
     assert got <= {(2 * i, 2 * i + 1) for i in range(40)} and len(got) >= 38
+
+
+def test_long_texts_are_split_once(spark, tmp_path):
+    words = [f"w{i}" for i in range(20_000)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-1] + ["end"]))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/inbox_documents.parquet")
+    begun = time.monotonic()
+    assert [(r.doc_a, r.doc_b) for r in near_duplicate_documents(spark, str(tmp_path)).collect()] == [(1, 2)]
+    assert time.monotonic() - begun < 60  # split once a shingle, these texts take many minutes
