@@ -17,53 +17,37 @@ def _abbr_map() -> Column:
     return F.create_map(*[x for i, m in enumerate(MONTH_NAMES, 1) for x in (F.lit(m[:3]), F.lit(i))])
 
 
-def _full_map() -> Column:
-    return F.create_map(*[x for i, m in enumerate(MONTH_NAMES, 1) for x in (F.lit(m), F.lit(i))])
-
-
-# The accepted sales date layouts in the order they are tried. Each entry is a
-# whole-value pattern and the group numbers of year, month and day.
-SALES_DATE_LAYOUTS = [
-    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", 1, 2, 3),    # year-month-day
-    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", 1, 2, 3),    # year/month/day
-    (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$", 3, 2, 1),  # day.month.year
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 2, 1),    # day/month/year
-    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 2, 1),    # day-month-year
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2),    # month/day/year
-]
-_ABBR_LAYOUT = r"^([A-Za-z]{3}) ([0-9]{1,2}) ([0-9]{4})$"
-_FULL_LAYOUT = r"^([A-Za-z]+) ([0-9]{1,2}) ([0-9]{4})$"
+def _month_map() -> Column:
+    names = {name[:3]: i for i, name in enumerate(MONTH_NAMES, 1)} | {name: i for i, name in enumerate(MONTH_NAMES, 1)}
+    return F.create_map(*[x for name, i in names.items() for x in (F.lit(name), F.lit(str(i)))])
 
 
-def _ymd_date(y: Column, m: Column, d: Column) -> Column:
-    """Calendar date of numeric parts, null when invalid or year 0."""
-    iso = F.concat_ws("-", y, m.cast("string"), d)
-    return F.when(y.cast("int") > 0, F.try_to_date(iso, "yyyy-M-d"))
+# How the accepted sales date layouts are rewritten to year-month-day, in this order. A date with
+# slashes is day/month/year, unless its second part can't be a month.
+SALES_DATE_REWRITES = [
+    (r"^([0-9]{1,2})/(1[3-9]|[2-9][0-9])/([0-9]{4})$", "$2/$1/$3"),
+    (r"^([0-9]{1,2})([./-])([0-9]{1,2})\2([0-9]{4})$", "$4-$3-$1"),
+    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", "$1-$2-$3"),
+]
+_NAMED_LAYOUT = r"^([A-Za-z]+) ([0-9]{1,2}) ([0-9]{4})$"
+_YEAR_MONTH_DAY = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def parse_sales_date(raw: Column) -> Column:
-    """First layout that reads the whole cleaned value as a valid date, else null."""
-    candidates = []
-    for pattern, yi, mi, di in SALES_DATE_LAYOUTS:
-        candidates.append(
-            F.when(
-                raw.rlike(pattern),
-                _ymd_date(
-                    F.regexp_extract(raw, pattern, yi),
-                    F.regexp_extract(raw, pattern, mi),
-                    F.regexp_extract(raw, pattern, di),
-                ),
-            )
-        )
-    for pattern, mapping in ((_ABBR_LAYOUT, _abbr_map()), (_FULL_LAYOUT, _full_map())):
-        month = mapping[F.lower(F.regexp_extract(raw, pattern, 1))]
-        candidates.append(
-            F.when(
-                raw.rlike(pattern),
-                _ymd_date(F.regexp_extract(raw, pattern, 3), month, F.regexp_extract(raw, pattern, 2)),
-            )
-        )
-    return F.coalesce(*candidates)
+    """Calendar date of a cleaned value that has one of the accepted layouts as a whole, else null.
+
+    The value goes through one chain of rewrites, so each pattern is tried once a value.
+    """
+    numeric = raw
+    for pattern, order in SALES_DATE_REWRITES:
+        numeric = F.regexp_replace(numeric, pattern, order)
+    named = F.concat(
+        F.regexp_extract(raw, _NAMED_LAYOUT, 3), F.lit("-"),
+        F.try_element_at(_month_map(), F.lower(F.regexp_extract(raw, _NAMED_LAYOUT, 1))), F.lit("-"),
+        F.regexp_extract(raw, _NAMED_LAYOUT, 2),
+    )
+    iso = F.when(raw.rlike("^[A-Za-z]"), named).otherwise(numeric)
+    return F.regexp_extract(iso, _YEAR_MONTH_DAY, 0).try_cast("date")
 
 
 _ISO_PREFIX = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"

@@ -5,10 +5,10 @@ which record does it belong to? what is the record's number?). Partitioning a
 window by file would put the largest file in one task, so each file is cut
 into fixed-size chunks of line numbers:
 
-1. a window partitioned by (file, chunk) computes the in-chunk prefix,
+1. windows partitioned by (file, chunk) scan it once for each state it may begin in,
 2. each chunk is summarised to one row (a tiny table, 1/CHUNK of the lines),
 3. a window over those summaries gives each chunk its exclusive prefix,
-4. the chunk prefix is joined back on (file, chunk) and combined.
+4. the chunk prefix is joined back on (file, chunk) and picks one of the two scans.
 
 Every task therefore holds at most CHUNK lines, whatever the file size.
 
@@ -36,19 +36,10 @@ CHUNK = 4096
 IDENTITY, SWAP, TO_OUT, TO_IN = 0, 1, 2, 3
 
 
-def compose(first: Column, then: Column) -> Column:
-    """Code of applying ``first`` and then ``then``."""
-    negated = (
-        F.when(first == IDENTITY, F.lit(SWAP))
-        .when(first == SWAP, F.lit(IDENTITY))
-        .when(first == TO_OUT, F.lit(TO_IN))
-        .otherwise(F.lit(TO_OUT))
-    )
-    return (
-        F.when(then >= TO_OUT, then)
-        .when(then == IDENTITY, first)
-        .otherwise(negated)
-    )
+def code_of(from_outside: Column, from_inside: Column) -> Column:
+    """Code of the function that leads to inside from outside, and from inside, where the arguments are true."""
+    codes = F.array(*map(F.lit, (TO_OUT, SWAP, IDENTITY, TO_IN)))
+    return codes[from_outside.cast("int") + F.lit(2) * from_inside.cast("int")]
 
 
 def apply_code(code: Column, inside: Column) -> Column:
@@ -86,47 +77,42 @@ def _exclusive_code_prefix(df: DataFrame, part: list[str], order: str, code: str
     return staged.withColumn(out, prefix).drop("_swaps_incl", "_last_const", "_swaps_at_const", "_swaps_before")
 
 
-def quote_state_before(lines: DataFrame, group: str, order: str, code: str, out: str) -> DataFrame:
-    """Add boolean ``out``: is the scan inside a quoted field before this row?
+def scan_chunks(lines: DataFrame, group: str, order: str, code: str, counted: str) -> DataFrame:
+    """Scan every chunk on its own, once for each quote state that it may begin in.
 
-    ``lines`` must carry a ``chunk`` column (``order`` div CHUNK).
+    Adds for both states, outside (``_out``) and inside (``_in``): ``before``, is the row inside a quoted
+    field at its start; ``start``, the order value of the latest row up to here that isn't; and ``count``,
+    how many such rows with ``counted`` there are up to here. ``lines`` must carry a ``chunk`` column.
     """
-    local = _exclusive_code_prefix(lines, [group, "chunk"], order, code, "_local_prefix")
-    local = local.withColumn("_upto", compose(F.col("_local_prefix"), F.col(code)))
-    chunk_codes = local.groupBy(group, "chunk").agg(
-        F.max_by(F.col("_upto"), F.col(order)).alias("_chunk_code")
-    )
-    chunk_prefix = _exclusive_code_prefix(chunk_codes, [group], "chunk", "_chunk_code", "_chunk_prefix")
-    joined = local.join(chunk_prefix.select(group, "chunk", "_chunk_prefix"), [group, "chunk"], "left")
-    state_at_chunk = apply_code(F.coalesce(F.col("_chunk_prefix"), F.lit(IDENTITY)), F.lit(False))
-    return joined.withColumn(out, apply_code(F.col("_local_prefix"), state_at_chunk)).drop(
-        "_local_prefix", "_upto", "_chunk_prefix"
-    )
+    scanned = _exclusive_code_prefix(lines, [group, "chunk"], order, code, "_prefix")
+    states = {"out": False, "in": True}
+    scanned = scanned.select("*", *[apply_code(F.col("_prefix"), F.lit(inside)).alias(f"before_{s}") for s, inside in states.items()])
+    w = Window.partitionBy(group, "chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return scanned.drop("_prefix").select(
+        "*", *[F.max(F.when(~F.col(f"before_{s}"), F.col(order))).over(w).alias(f"start_{s}") for s in states],
+        *[F.sum(F.when(~F.col(f"before_{s}") & F.col(counted), 1).otherwise(0)).over(w).alias(f"count_{s}") for s in states])
 
 
-def running_start_and_count(
-    lines: DataFrame, group: str, order: str, is_start: str, counted: str, start_out: str, count_out: str
-) -> DataFrame:
-    """Add the order value of the latest start row at or before each row, and
-    the running count of ``counted`` rows at or before it, both per ``group``."""
-    w = Window.partitionBy(group, "chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = lines.withColumn("_lmax", F.max(F.when(F.col(is_start), F.col(order))).over(w)).withColumn(
-        "_lcnt", F.sum(F.when(F.col(counted), 1).otherwise(0)).over(w)
-    )
-    per_chunk = local.groupBy(group, "chunk").agg(
-        F.max(F.when(F.col(is_start), F.col(order))).alias("_cmax"),
-        F.sum(F.when(F.col(counted), 1).otherwise(0)).alias("_ccnt"),
-    )
-    wc = Window.partitionBy(group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = per_chunk.select(
-        group, "chunk",
-        F.max("_cmax").over(wc).alias("_pmax"),
-        F.coalesce(F.sum("_ccnt").over(wc), F.lit(0)).alias("_pcnt"),
-    )
-    joined = local.join(per_chunk, [group, "chunk"], "left")
-    return joined.withColumn(start_out, F.coalesce(F.col("_lmax"), F.col("_pmax"))).withColumn(
-        count_out, (F.col("_lcnt") + F.col("_pcnt")).cast("long")
-    ).drop("_lmax", "_lcnt", "_pmax", "_pcnt")
+def chunk_entries(scanned: DataFrame, group: str, order: str, code: str) -> DataFrame:
+    """What holds where each chunk begins, from the chunks of its group before it: ``group, chunk`` and
+
+    ``enters_in``, inside a quoted field; ``start_before`` and ``count_before``, the latest start and the count so far.
+    """
+    after_out, after_in = (apply_code(F.col(code), F.col(f"before_{s}")) for s in ("out", "in"))
+    chunks = scanned.groupBy(group, "chunk").agg(
+        F.max_by(code_of(after_out, after_in), F.col(order)).alias("_chunk_code"),
+        *[F.max(c).alias(c) for c in ("start_out", "start_in", "count_out", "count_in")])
+    chunks = _exclusive_code_prefix(chunks, [group], "chunk", "_chunk_code", "_prefix")
+    chunks = chunks.withColumn("enters_in", apply_code(F.col("_prefix"), F.lit(False)))
+    w = Window.partitionBy(group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return chunks.select(
+        group, "chunk", "enters_in", F.max(entered("start")).over(w).alias("start_before"),
+        F.coalesce(F.sum(entered("count")).over(w), F.lit(0)).alias("count_before"))
+
+
+def entered(name: str) -> Column:
+    """The scan's column ``name`` for the state in which the chunk really begins."""
+    return F.when(F.col("enters_in"), F.col(f"{name}_in")).otherwise(F.col(f"{name}_out"))
 
 
 def global_offsets(df: DataFrame, order: list[Column], weight: str, out: str, partitions: int | None = None) -> DataFrame:

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,8 @@ from ledgerloom.functions.numbers import parse_amount_unrounded, parse_quantity,
 from ledgerloom.functions.text import blank_id, clean_text, email_is_valid, title_case, with_match_key
 from ledgerloom.operators.lookups import alias_table
 from ledgerloom.operators.prefix import global_offsets
-from ledgerloom.sources.csv_records import detect_delimiters, distinct_lines, header_cells, parse_records, spanning_headers
+from ledgerloom.session import stored
+from ledgerloom.sources.csv_records import chunked_lines, detect_delimiters, header_cells, parse_records, spanning_headers
 from ledgerloom.sources.folders import base_name, land_lines
 
 CANONICAL = ["order_id", "customer_name", "email", "order_date", "product", "quantity", "unit_price", "country"]
@@ -122,33 +122,14 @@ class SalesRun:
         run.records = parse_records(after.drop("header_line_no"), run.export_info)
         return run
 
-    @staticmethod
-    def _keep(df: DataFrame) -> DataFrame:
-        """Persist a stage that several outputs of the run read (spills to disk)."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-    @staticmethod
-    def _cut(df: DataFrame) -> DataFrame:
-        """Materialise a stage in the shared checkpoint folder and cut its lineage.
-
-        Later stages then plan against a plain scan of it, and a lost executor
-        re-reads the checkpoint instead of re-parsing the exports.
-        """
-        from ledgerloom.session import checkpoint_root
-
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-
     def unpersist(self) -> None:
-        for name in ("typed",):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        """Nothing is held in memory: the run's stages are stored in the checkpoint folder."""
 
     # ---------------------------------------------------------------- headers
     @cached_property
     def headers(self) -> DataFrame:
         """``export_id, header_line_no, header, delimiter``."""
-        return detect_delimiters(self.raw_lines)
+        return stored(detect_delimiters(self.raw_lines), "headers")
 
     @cached_property
     def header_keys(self) -> DataFrame:
@@ -181,7 +162,7 @@ class SalesRun:
     @cached_property
     def records(self) -> DataFrame:
         """Parsed CSV records with export columns (``fields`` array)."""
-        return parse_records(distinct_lines(self.raw_lines), self.export_info)
+        return parse_records(chunked_lines(self.raw_lines), self.export_info)
 
     @cached_property
     def conformed(self) -> DataFrame:
@@ -199,10 +180,9 @@ class SalesRun:
     @cached_property
     def cleaned(self) -> DataFrame:
         """Canonical values with white space normalised; blank order id as ``(blank)``."""
-        df = self.conformed
-        for c in CANONICAL:
-            df = df.withColumn(c, clean_text(F.col(c)))
-        return self._cut(df.withColumn("order_id", blank_id(F.col("order_id"))))
+        values = self.conformed.withColumn("_values", F.transform(F.array(*CANONICAL), clean_text))
+        df = values.withColumns({c: F.col("_values")[i] for i, c in enumerate(CANONICAL)}).drop("_values")
+        return stored(df.withColumn("order_id", blank_id(F.col("order_id"))), "cleaned-records")
 
     # ---------------------------------------------------------------- lookups
     @cached_property
@@ -214,12 +194,13 @@ class SalesRun:
         currencies = self.country_aliases.groupBy("country").agg(F.max("apac_currency").alias("apac_currency"))
         aliases = alias_table(self.country_aliases, ["country"]).join(currencies, "country")
         joined = keyed.join(aliases.withColumnRenamed("country", "_canon"), "key", "left")
-        return joined.select(
+        # Stored, so that Spark knows how few spellings there are and doesn't gather a country's records in one task.
+        return stored(joined.select(
             "value", "key",
             F.col("_canon").isNotNull().alias("known"),
             F.coalesce(F.col("_canon"), title_case(F.col("value"))).alias("country"),
             "apac_currency",
-        )
+        ), "countries")
 
     # ---------------------------------------------------------------- typing
     @cached_property
@@ -262,7 +243,7 @@ class SalesRun:
         df = df.withColumn("_line_raw", F.col("unit_price_usd") * F.col("quantity").cast("double"))
         df = df.withColumn("line_total_usd", round_money(F.col("_line_raw")))
         df = df.withColumn("email_valid", email_is_valid(F.col("email")))
-        return self._keep(self._annotate(df))
+        return stored(self._annotate(df), "typed-records")
 
     @staticmethod
     def _annotate(df: DataFrame) -> DataFrame:
@@ -327,7 +308,7 @@ class SalesRun:
             .when(is_kept, F.lit("clean"))
             .otherwise(F.lit("duplicate"))
         )
-        return self._cut(joined.withColumn("status", status))
+        return stored(joined.withColumn("status", status), "annotated-records")
 
     # ---------------------------------------------------------------- outputs
     @property

@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.prefix import CHUNK, IDENTITY, SWAP, TO_IN, TO_OUT, apply_code, quote_state_before, running_start_and_count
+from ledgerloom.operators.prefix import CHUNK, IDENTITY, TO_OUT, apply_code, chunk_entries, code_of, entered, scan_chunks
+from ledgerloom.session import stored
 
 # Candidate delimiters in tie-break order, with their Java-regex escapes.
 DELIMITERS = [(",", ","), (";", ";"), ("\t", "\\t"), ("|", "\\|")]
@@ -66,33 +67,26 @@ def transition_code(line: Column, delim: Column) -> Column:
         p = _patterns(esc)
         out_to_in = line.rlike(p["open_from_out"])
         in_to_in = line.rlike(p["still_in"]) | line.rlike(p["reopen"])
-        return (
-            F.when(F.instr(line, '"') == 0, F.lit(IDENTITY))
-            .when(~out_to_in & in_to_in, F.lit(IDENTITY))
-            .when(out_to_in & ~in_to_in, F.lit(SWAP))
-            .when(~out_to_in & ~in_to_in, F.lit(TO_OUT))
-            .otherwise(F.lit(TO_IN))
-        )
-    return _by_delimiter(delim, build)
+        return code_of(out_to_in, in_to_in)
+    return F.when(F.instr(line, '"') == 0, F.lit(IDENTITY)).otherwise(_by_delimiter(delim, build))
 
 
 def split_fields(record: Column, delim: Column) -> Column:
     """Array of field values of one CSV record text."""
-    fronted = F.concat(delim, record)
-    quoted_split = _by_delimiter(delim, lambda esc: F.regexp_extract_all(fronted, F.lit(_patterns(esc)["field"]), 1))
-    plain_split = _by_delimiter(delim, lambda esc: F.split(record, esc, -1))
-    plain = F.transform(plain_split, lambda f: F.regexp_replace(f, "^ +", ""))
-    raw = quoted_split
+    pattern = _by_delimiter(delim, lambda esc: F.lit(_patterns(esc)["field"]))
+    plain = F.split(record, F.concat(F.lit("\\"), delim), -1)
+    spaced = F.startswith(record, F.lit(" ")) | F.contains(record, F.concat(delim, F.lit(" ")))
 
     def unquote(f: Column) -> Column:
-        g = F.regexp_replace(f, "^ +", "")
+        g = F.ltrim(f)
         quoted = r'(?s)^"((?:[^"]|"")*+)"(.*)$'
         return F.when(
-            g.rlike(quoted),
+            F.startswith(g, F.lit('"')) & g.rlike(quoted),
             F.concat(F.replace(F.regexp_extract(g, quoted, 1), F.lit('""'), F.lit('"')), F.regexp_extract(g, quoted, 2)),
         ).otherwise(g)
 
-    return F.when(F.instr(record, '"') == 0, plain).otherwise(F.transform(raw, unquote))
+    return F.when(F.instr(record, '"') > 0, F.transform(F.regexp_extract_all(F.concat(delim, record), pattern, 1), unquote)).when(
+        spaced, F.transform(plain, lambda f: F.ltrim(f))).otherwise(plain)
 
 
 def export_headers(lines: DataFrame) -> DataFrame:
@@ -164,46 +158,41 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
     return heads.select("export_id", "header_line_no", "header", delimiter_of(F.col("header")).alias("delimiter"))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop copies of a line (rows equal in export_id and line_no), chunk-partitioned.
-
-    The frame comes back hash-partitioned on (export_id, chunk): the ordered
-    scans below and the duplicate removal share that one shuffle.
-    """
-    chunked = lines.select("export_id", "line_no", "raw_line").withColumn(
-        "chunk", F.floor(F.col("line_no") / F.lit(CHUNK)).cast("long")
-    )
-    return chunked.repartition("export_id", "chunk").dropDuplicates(["export_id", "chunk", "line_no"])
+def chunked_lines(lines: DataFrame) -> DataFrame:
+    """``export_id, line_no, raw_line`` and ``chunk``, which cuts an export into runs of ``CHUNK`` line numbers."""
+    return lines.select("export_id", "line_no", "raw_line", F.floor(F.col("line_no") / F.lit(CHUNK)).cast("long").alias("chunk"))
 
 
 def parse_records(lines: DataFrame, export_info: DataFrame) -> DataFrame:
     """Rebuild CSV records of every export.
 
-    ``lines`` are the distinct, chunked lines (:func:`distinct_lines`);
-    ``export_info`` holds one row per export with at least ``header_line_no``
+    ``lines`` are chunked lines (:func:`chunked_lines`); rows equal in export_id and line_no are copies
+    of one line. ``export_info`` holds one row per export with at least ``header_line_no``
     and ``delimiter`` (other columns are carried onto every record).
     Returns one row per data record: ``export_id, record_no, fields`` plus the
-    export columns. Export-level columns travel with a (export, chunk) table so
-    the line table is never re-shuffled by export, where one export could hold
-    a large share of all lines.
+    export columns. Lines are shuffled and scanned once, by (export, chunk), and the scan is stored;
+    export-level columns travel with a (export, chunk) table, so that no task gets all lines of one export.
     """
-    chunk_keys = lines.select("export_id", "chunk").distinct()
-    chunk_info = chunk_keys.join(export_info, "export_id", "left")
+    export_info = stored(export_info, "exports")
+    headed = lines.join(export_info.select("export_id", "header_line_no", "delimiter"), "export_id", "left")
+    in_header = F.col("line_no") == F.col("header_line_no")
+    coded = headed.select(
+        "export_id", "chunk", "line_no", "raw_line",
+        # The header ends with its line, even if a quote in it stays open.
+        F.when(in_header, F.lit(TO_OUT)).otherwise(transition_code(F.col("raw_line"), F.col("delimiter"))).alias("_code"),
+        (~in_header & (F.col("raw_line") != "")).alias("_filled"))
+    once = coded.repartition("export_id", "chunk").dropDuplicates(["export_id", "chunk", "line_no"])
+    scanned = stored(scan_chunks(once, "export_id", "line_no", "_code", "_filled"), "scanned-lines")
+    entries = stored(chunk_entries(scanned, "export_id", "line_no", "_code").join(export_info, "export_id", "left"), "chunks")
     extra = [c for c in export_info.columns if c != "export_id"]
-    with_info = lines.join(chunk_info, ["export_id", "chunk"], "left")
-    # The header ends with its line, even if a quote in it stays open.
-    coded = with_info.withColumn("_code", F.when(F.col("line_no") == F.col("header_line_no"), F.lit(TO_OUT))
-                                 .otherwise(transition_code(F.col("raw_line"), F.col("delimiter"))))
-    stated = quote_state_before(coded, "export_id", "line_no", "_code", "_in_before")
-    stated = stated.withColumn("_in_after", apply_code(F.col("_code"), F.col("_in_before")))
-    stated = stated.withColumn("_start", ~F.col("_in_before")).withColumn(
-        "_counted",
-        ~F.col("_in_before") & (F.col("line_no") != F.col("header_line_no")) & (F.col("raw_line") != ""),
-    )
-    numbered = running_start_and_count(
-        stated, "export_id", "line_no", "_start", "_counted", "_record_line", "_record_no"
-    )
-    data = numbered.where(F.col("_record_line") != F.col("header_line_no"))
+    numbered = scanned.join(entries, ["export_id", "chunk"]).withColumn("_in_before", entered("before"))
+    data = numbered.select(
+        "export_id", "line_no", "raw_line", *extra, (~F.col("_in_before")).alias("_start"),
+        apply_code(F.col("_code"), F.col("_in_before")).alias("_in_after"),
+        (~F.col("_in_before") & F.col("_filled")).alias("_counted"),
+        F.coalesce(entered("start"), F.col("start_before")).alias("_record_line"),
+        (entered("count") + F.col("count_before")).cast("long").alias("_record_no"),
+    ).where(F.col("_record_line") != F.col("header_line_no"))
 
     single = data.where(F.col("_start") & ~F.col("_in_after") & F.col("_counted")).select(
         "export_id", F.col("_record_no").alias("record_no"), F.col("raw_line").alias("_text"), *extra

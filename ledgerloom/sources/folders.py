@@ -42,7 +42,7 @@ def land_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
     lines.write.parquet(path)
     return spark.read.parquet(path).select(
         "export_id", F.struct("range", F.floor(F.col("at") / CHUNK).alias("run")).alias("chunk"),
-        F.struct("range", "at").alias("line_no"), "raw_line").repartition("export_id", "chunk")
+        F.struct("range", "at").alias("line_no"), "raw_line")
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

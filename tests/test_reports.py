@@ -26,6 +26,17 @@ def test_a_country_has_one_currency(spark):
     assert [(r.country, r.currency_original) for r in rows] == [("Singapore", "SGD"), ("Singapore", "SGD"), ("Nowhere", "USD")]
 
 
+def test_country_spellings_are_worked_out_once(spark):
+    lines = spark.createDataFrame([(1, 0, "country,product"), (1, 1, "  France,  Desk  fan")], "export_id long, line_no long, raw_line string")
+    exports = spark.createDataFrame([(1, "a.csv", "eu", None)], "export_id long, file_name string, region string, received_at timestamp")
+    countries = spark.createDataFrame([("France", "France", None)], "alias string, country string, apac_currency string")
+    headers = spark.createDataFrame([("country", "country"), ("product", "product")], "alias string, column_name string")
+    run = SalesRun(lines, exports, headers, countries, None)
+    assert [tuple(r) for r in run.records.select("fields").collect()] == [(["France", "Desk  fan"],)]
+    assert [r.country for r in run.country_map.collect()] == ["France"]
+    assert "Join" not in run.country_map._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_readers_see_whole_sets_only(spark, tmp_path):
     base = f"{tmp_path}/out"
     one, two = spark.range(1), spark.range(2)
