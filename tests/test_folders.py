@@ -5,11 +5,12 @@ import io
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ledgerloom.operators import sales
 from ledgerloom.operators.sales import CANONICAL, SalesRun
 from ledgerloom.plans import extras
-from ledgerloom.sources.folders import land_lines
+from ledgerloom.sources.folders import TASKS_A_CORE, land_lines, read_whole_files
 
 # Made-up exports: each file's text, its records after the header, and the canonical column of each cell.
 FILES = {
@@ -103,3 +104,23 @@ def test_pages_of_a_folder_give_products(spark, tmp_path):
     expected = [("a.html", 1, "Lamp", 1299.0, at), ("a.html", 2, "Lamp", 1299.0, "http://shop.example/2"), ("b.html", 1, "Lamp", 1299.0, at)]
     assert sorted((r.source_file, r.pos, r.name, r.price, r.url) for r in got.collect()) == expected
     assert "rating" in json.loads(spark.read.text(f"{tmp_path}/out/json").first().value)
+
+
+def test_many_small_files_take_few_tasks(spark, tmp_path):
+    folder = tmp_path / "made up, with a comma"
+    folder.mkdir()
+    texts = {f"{i} +%20é.txt": "" if i % 7 == 0 else f"text {i}\r\n" for i in range(400)}
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    (folder / "other.csv").write_text("no document")
+    files = read_whole_files(spark, str(folder), "*.txt")
+    assert {r.source_file: r.text for r in files.collect()} == texts
+    assert files.rdd.getNumPartitions() <= TASKS_A_CORE * spark.sparkContext.defaultParallelism + 1 < 400 / 32 * 8
+
+
+def test_folders_without_a_match_give_no_row_and_missing_ones_fail(spark, tmp_path):
+    assert read_whole_files(spark, str(tmp_path), "*.txt").count() == 0
+    (tmp_path / "empty.txt").touch()
+    assert [(r.source_file, r.text) for r in read_whole_files(spark, str(tmp_path), "*.txt").collect()] == [("empty.txt", "")]
+    with pytest.raises(AnalysisException):
+        read_whole_files(spark, str(tmp_path / "missing"), "*.txt")
