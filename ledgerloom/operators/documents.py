@@ -13,6 +13,8 @@ patterns so they run JVM-side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,11 +142,15 @@ def gate_typed(df: DataFrame) -> Column:
     return F.coalesce(*checks, F.try_element_at(item_errors, F.lit(1)))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def variant_kind(v: Column) -> Column:
     """Python type name of a JSON value held in a variant (null when absent)."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+    return _once(F.schema_of_variant(v), lambda s: (
+        F.when(s.isNull(), F.lit(None).cast("string"))
         .when(s.startswith("OBJECT"), F.lit("dict"))
         .when(s.startswith("ARRAY"), F.lit("list"))
         .when(s == "STRING", F.lit("str"))
@@ -153,7 +159,7 @@ def variant_kind(v: Column) -> Column:
         .when(s.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT)$"), F.lit("int"))
         .when(s.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit("int"))
         .otherwise(F.lit("float"))
-    )
+    ))
 
 
 def _type_ok(kind: Column, expected: str) -> Column:
@@ -162,20 +168,20 @@ def _type_ok(kind: Column, expected: str) -> Column:
     return kind == {"string": "str", "array": "list", "object": "dict"}[expected]
 
 
-def _node_errors(get, path: Column | str, required, properties) -> list[Column]:
+def _node_error(get, path: Column | str, required, properties) -> Column:
+    """The first error of an object whose members ``get`` returns: missing ones, then those of a wrong type."""
     def p(k: str) -> Column:
         return F.concat(path if isinstance(path, Column) else F.lit(path), F.lit(f".{k}"))
 
-    out = []
-    for k in required:
-        kind = variant_kind(get(k))
-        out.append(F.when(kind.isNull() | (kind == "NoneType"),
-                          F.concat(p(k), F.lit(": required field is missing/null"))))
-    for k, expected in properties:
-        kind = variant_kind(get(k))
-        out.append(F.when(kind.isNotNull() & (kind != "NoneType") & ~_type_ok(kind, expected),
-                          F.concat(p(k), F.lit(f": expected {expected}, got "), kind)))
-    return out
+    def first(kinds: Column) -> Column:
+        missing = [F.when(kinds[k].isNull() | (kinds[k] == "NoneType"), F.concat(p(k), F.lit(": required field is missing/null")))
+                   for k in required]
+        wrong = [F.when(kinds[k].isNotNull() & (kinds[k] != "NoneType") & ~_type_ok(kinds[k], expected),
+                        F.concat(p(k), F.lit(f": expected {expected}, got "), kinds[k])) for k, expected in properties]
+        return F.coalesce(*missing, *wrong)
+
+    names = dict.fromkeys([*required, *(k for k, _ in properties)])
+    return _once(F.struct(*[variant_kind(get(k)).alias(k) for k in names]), first)
 
 
 def gate_variant(obj: Column, json_text: Column) -> Column:
@@ -183,26 +189,23 @@ def gate_variant(obj: Column, json_text: Column) -> Column:
 
     A variant holds 5.0 as a whole number, so the kind of a number comes from ``json_text``.
     """
-    def get(k: str) -> Column:
-        return F.try_variant_get(obj, f"$.{k}", "variant")
-
-    top = _node_errors(get, "$", REQUIRED, PROPERTIES)
+    top = _node_error(lambda k: F.try_variant_get(obj, f"$.{k}", "variant"), "$", REQUIRED, PROPERTIES)
     items = F.try_variant_get(obj, "$.line_items", "array<variant>")
 
     def item_error(x: Column, i: Column) -> Column:
         path = F.format_string("$.line_items[%d]", i)
-        kind = variant_kind(x)
-        not_object = F.when(kind != "dict", F.concat(path, F.lit(": expected object, got "), kind))
-        inner = _node_errors(lambda k: F.try_variant_get(x, f"$.{k}", "variant"), path,
-                             ITEM_REQUIRED, ITEM_PROPERTIES)
-        return F.coalesce(not_object, *inner)
+        not_object = _once(variant_kind(x), lambda kind: F.when(kind != "dict", F.concat(path, F.lit(": expected object, got "), kind)))
+        inner = _node_error(lambda k: F.try_variant_get(x, f"$.{k}", "variant"), path, ITEM_REQUIRED, ITEM_PROPERTIES)
+        return F.coalesce(not_object, inner)
 
     item_errors = F.filter(F.transform(F.coalesce(items, F.array()), item_error), lambda e: e.isNotNull())
-    top_kind = variant_kind(obj)
-    not_object = F.when(top_kind != "dict", F.concat(F.lit("$: expected object, got "), top_kind))
-    error = F.coalesce(not_object, *top, F.try_element_at(item_errors, F.lit(1)))
-    number = F.call_function("get_json_object", json_text, F.regexp_extract(error, r"^([^:]*):", 1))
-    return F.when(error.endswith(", got int") & number.rlike("[.eE]"), F.regexp_replace(error, "int$", "float")).otherwise(error)
+    not_object = _once(variant_kind(obj), lambda kind: F.when(kind != "dict", F.concat(F.lit("$: expected object, got "), kind)))
+
+    def with_number_kind(error: Column) -> Column:
+        number = F.call_function("get_json_object", json_text, F.regexp_extract(error, r"^([^:]*):", 1))
+        return F.when(error.endswith(", got int") & number.rlike("[.eE]"), F.regexp_replace(error, "int$", "float")).otherwise(error)
+
+    return _once(F.coalesce(not_object, top, F.try_element_at(item_errors, F.lit(1))), with_number_kind)
 
 
 def record_from_variant(obj: Column) -> dict[str, Column]:

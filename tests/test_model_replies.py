@@ -106,3 +106,9 @@ def test_replayed_extraction_equals_the_latest_reply_where_there_is_one(spark, d
     same = [i for i in got if got[i].reply_id == latest[i].reply_id]
     assert len(same) > len(got) / 2
     assert all((got[i].status, got[i].error, got[i].confidence) == (latest[i].status, latest[i].error, latest[i].confidence) for i in same)
+
+
+def test_the_gate_reads_each_member_once():
+    # Each member's type is looked up in one place, those of the record and of its items.
+    gate = str(gate_variant(F.col("json_obj"), F.col("json_text")))
+    assert gate.count("schema_of_variant") == 1 + 6 + 1 + 3
