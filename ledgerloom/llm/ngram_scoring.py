@@ -32,6 +32,8 @@ VOCABULARY, START = 1 << 16, (1 << 16) - 1
 SMOOTHING = 10.0
 #: Columns of pair counts: a bucket's pairs with their counts, and the number of texts that have them.
 COUNTS = ["bucket", "size", "pairs", "n_all", "n_target", "uses"]
+#: Columns of a block's losses in one bucket: its number of texts there, their rows and their sums.
+LOSSES = ["block", "size", "rows", "losses"]
 #: Target ids up to which they go to all executors, so that no text is shuffled.
 BROADCAST_IDS = 2_000_000
 
@@ -139,7 +141,10 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _deal(buckets: int):
-    """The pairs of many texts, one row for each bucket; ``rows`` and ``sizes`` tell whose pairs follow each other."""
+    """The pairs of a block of texts, one row for each bucket; ``rows`` and ``sizes`` tell whose pairs follow each other.
+
+    A block is named after its first text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "pairs", 8 << 20):
@@ -153,18 +158,19 @@ def _deal(buckets: int):
             ends = np.append(begins, len(order))[last]
             rows = batch.column("row").to_numpy()[which % max(batch.num_rows, 1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket.astype(np.int32)), _packed(rows, last), _packed(sizes.astype(np.uint32), last),
-                 _packed(pairs[order], ends), _packed(n[order], ends)], ["bucket", "rows", "sizes", "pairs", "n"])
+                [pa.array(bucket.astype(np.int32)), pa.array([batch.column("row")[0].as_py()] * len(bucket), pa.int64()),
+                 _packed(rows, last), _packed(sizes.astype(np.uint32), last), _packed(pairs[order], ends), _packed(n[order], ends)],
+                ["bucket", "block", "rows", "sizes", "pairs", "n"])
 
     return run
 
 
 def _judge(tokens):
-    """Each text's sum of loss differences over its pairs in one bucket."""
+    """Each text's sum of loss differences over its pairs in one bucket, one row a block of texts."""
 
     def run(texts: pa.Table, model: pa.Table) -> pa.Table:
         if not len(texts):
-            return pa.table({"row": pa.array([], pa.int64()), "loss": pa.array([], pa.float64())})
+            return pa.table([pa.array([], kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.binary())], LOSSES)
         pairs, n = _flat(texts.column("pairs"), "<u4"), _flat(texts.column("n"), "<u4")
         at = np.searchsorted(_expanded(model, "pairs"), pairs)
         loss = np.zeros(len(pairs))
@@ -174,11 +180,19 @@ def _judge(tokens):
             loss += sign * np.log((seen + SMOOTHING * share[pairs & 0xFFFF]) / (context[pairs >> 16] + SMOOTHING))
         rows, sizes = _flat(texts.column("rows"), "<i8"), _flat(texts.column("sizes"), "<u4")
         sums = np.bincount(np.repeat(np.arange(len(rows)), sizes), loss * n, len(rows))
-        return pa.table({"row": rows, "loss": sums})
+        texts_of = np.array([len(x) // 8 for x in texts.column("rows").to_pylist()])
+        ends = np.cumsum(texts_of)
+        return pa.table([texts.column("block"), pa.array(texts_of), _squeezed(rows, ends), _squeezed(sums, ends)], LOSSES)
 
     return run
 
 
+def _add_up(parts: pa.Table) -> pa.Table:
+    """The whole loss difference of every text of a block, from those of all buckets."""
+    rows, place = np.unique(_expanded(parts, "rows"), return_inverse=True)
+    return pa.table({"row": rows, "loss": np.bincount(place, _expanded(parts, "losses").view("<f8"), len(rows))})
+
+
 def score_by_cross_entropy(documents: DataFrame, target: DataFrame, tokenizer_file: str,
                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text; ``target`` lists the ids of the documents that the target model learns from.
@@ -220,10 +234,12 @@ def score_by_cross_entropy(documents: DataFrame, target: DataFrame, tokenizer_fi
     model = model.withColumn("parts", F.ceil(F.col("uses") / BUCKET_PAIRS).cast("int"))
     # There is one bucket for every BUCKET_PAIRS tokens, so their numbers of parts fit every executor.
     parts = F.broadcast(model.select("bucket", "parts"))
-    dealt = (texts.mapInArrow(_deal(buckets), "bucket int, rows binary, sizes binary, pairs binary, n binary").join(parts, "bucket")
+    dealt = (texts.mapInArrow(_deal(buckets), "bucket int, block long, rows binary, sizes binary, pairs binary, n binary").join(parts, "bucket")
              .withColumn("part", F.pmod(F.xxhash64("rows"), "parts").cast("int")).drop("parts"))
     counts = model.select("bucket", "size", "pairs", "n_all", "n_target", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    losses = (dealt.groupBy("bucket", "part").cogroup(counts.groupBy("bucket", "part")).applyInArrow(_judge(tokens), "row long, loss double")
-              .groupBy("row").agg(F.sum("loss").alias("loss")))
+    # A text has a sum in nearly every bucket. These stay packed by block until they are added up, so rows grow with the texts alone.
+    losses = (dealt.groupBy("bucket", "part").cogroup(counts.groupBy("bucket", "part"))
+              .applyInArrow(_judge(tokens), "block long, size long, rows binary, losses binary")
+              .groupBy("block").applyInArrow(_add_up, "row long, loss double"))
     return texts.select("row", "doc", "n_tokens").join(losses, "row", "left").select(
         F.col("doc").alias(id_column), "n_tokens", F.when(F.col("n_tokens") > 0, F.col("loss") / F.col("n_tokens")).alias("difference"))

@@ -4,8 +4,10 @@ import math
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -71,6 +73,21 @@ def test_scores_equal_their_definition(spark, monkeypatch, pairs_at_a_time):
     assert score_by_cross_entropy(df.limit(0), df.select("doc_id").limit(0), TOKENIZER).collect() == []
 
 
+def test_losses_of_a_block_stay_packed():
+    even = {name: (np.full(VOCABULARY, 1 / VOCABULARY), np.zeros(VOCABULARY)) for name in ("n_all", "n_target")}
+    numbers = lambda kind, *x: [np.array(x, kind).tobytes()]
+    texts = pa.table({"bucket": [0], "block": [7], "rows": numbers("<i8", 7, 9, 8), "sizes": numbers("<u4", 1, 2, 1),
+                      "pairs": numbers("<u4", 5, 5, 6, 6), "n": numbers("<u4", 1, 2, 1, 4)})
+    end, packed = np.array([2]), lambda *x: ngram_scoring._squeezed(np.array(x), np.array([2]))
+    model = pa.table({"bucket": [0], "size": end, "pairs": ngram_scoring._squeezed(np.array([5, 6], "<u4"), end),
+                      "n_all": packed(3, 1), "n_target": packed(0, 1)})
+    found = ngram_scoring._judge(SimpleNamespace(value=even))(texts, model)
+    assert found.select(["block", "size"]).to_pylist() == [{"block": 7, "size": 3}]
+    total = ngram_scoring._add_up(pa.concat_tables([found, found])).to_pydict()
+    one = math.log((3 + SMOOTHING / VOCABULARY) / (SMOOTHING / VOCABULARY))
+    assert total["row"] == [7, 8, 9] and total["loss"] == pytest.approx([2 * one, 0, 4 * one])
+
+
 def test_target_like_text_scores_lower(spark):
     rng = random.Random(0)
     text = lambda letters, k, gap: gap.join("".join(rng.choices(letters, k=k)) for _ in range(80))
