@@ -21,10 +21,12 @@ from ledgerloom.llm.batches import by_bytes, texts
 from ledgerloom.llm.parity_sketch import cell_keys
 from ledgerloom.llm.shingles import WordHasher, mix, shingle_sets
 from ledgerloom.operators.components import connected_components
-from ledgerloom.session import checkpoint_root
+from ledgerloom.session import checkpoint_root, stored
 
 #: n-grams that one task compares at a time; larger groups are dealt to several tasks.
 GROUP_TOKENS = 4_000_000
+#: Bits by which join keys are shortened, since most of the disk goes to them. Sets that meet by chance are told apart later.
+SPARED_BITS = np.uint64(16)
 #: Sets that a task remembers to have sent.
 KNOWN_SETS = 500_000
 #: Sets still in question up to which their keys (16 bytes each) go to all executors, so that no text is shuffled.
@@ -65,7 +67,7 @@ def _sketch(width: int, percent: int):
             for a in range(0, len(rows), 200_000):
                 part = slice(a, a + 200_000)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[part].view(np.int64)), pa.array(ids[rows[part]]),
+                    [pa.array((keys[part] >> SPARED_BITS).view(np.int64)), pa.array(ids[rows[part]]),
                      pa.array(bands[part].astype(np.int16)), pa.array(least[part].astype(np.int32))],
                     ["key", "set_id", "band", "least"])
 
@@ -159,20 +161,20 @@ def _compare(groups: DataFrame, percent: int) -> DataFrame:
 def linked_sets(documents: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges (a, b) between the set ids of ``described`` that span every class of linked sets."""
     columns = "key long, set_id long, band short, least int"
-    met = (documents.select("text").mapInArrow(_sketch(width, percent), columns).repartition("key")
-           .sortWithinPartitions("key", "set_id").mapInArrow(_shared, columns).checkpoint())
+    met = stored(documents.select("text").mapInArrow(_sketch(width, percent), columns).repartition("key")
+                 .sortWithinPartitions("key", "set_id").mapInArrow(_shared, columns), "shared-keys")
     able = (met.groupBy("set_id", "band").agg(F.count("*").alias("n"), F.first("least").alias("least"))
             .where("n >= least").select("set_id", "band"))
     met = met.join(able, ["set_id", "band"]).select("key", "set_id")
     heads = met.groupBy("key").agg(F.min("set_id").alias("head"), F.max("set_id").alias("hi")).where("head < hi")
-    around = met.join(heads.select("key", "head"), "key").select("head", "set_id").distinct().checkpoint()
+    around = stored(met.join(heads.select("key", "head"), "key").select("head", "set_id").distinct(), "groups")
 
-    one_copy = (described.join(around.select("set_id").distinct(), "set_id")
-                .groupBy("set_id").agg(F.min("copy").alias("copy")).checkpoint())
+    one_copy = stored(described.join(around.select("set_id").distinct(), "set_id")
+                      .groupBy("set_id").agg(F.min("copy").alias("copy")), "copies")
     if one_copy.count() <= BROADCAST_COPIES:
         one_copy = F.broadcast(one_copy)
-    sets = (documents.select("copy", "text").join(one_copy, "copy").select("set_id", "text")
-            .mapInArrow(_tokens(width), "set_id long, tokens binary").dropDuplicates(["set_id"]).checkpoint())
+    sets = stored(documents.select("copy", "text").join(one_copy, "copy").select("set_id", "text")
+                  .mapInArrow(_tokens(width), "set_id long, tokens binary").dropDuplicates(["set_id"]), "sets")
     members = around.join(sets, "set_id")
 
     sizes = (around.join(sets.select("set_id", (F.octet_length("tokens") / 8).alias("n")), "set_id")
@@ -180,8 +182,8 @@ def linked_sets(documents: DataFrame, described: DataFrame, width: int, percent:
     dealt = members.join(sizes, "head").withColumn(
         "part", F.when(F.col("set_id") == F.col("head"), F.sequence(F.lit(0), F.col("parts") - 1))
         .otherwise(F.array(F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))))
-    near = _compare(dealt.select("head", "set_id", "tokens", F.explode("part").alias("part"),
-                                 F.lit(0).alias("probe_part"), F.lit(True).alias("probe")), percent).checkpoint()
+    near = stored(_compare(dealt.select("head", "set_id", "tokens", F.explode("part").alias("part"),
+                                        F.lit(0).alias("probe_part"), F.lit(True).alias("probe")), percent), "links")
 
     # In a group dealt to several tasks, sets that aren't linked to its head yet still have to meet the other parts.
     split = sizes.where("parts > 1")
@@ -216,7 +218,7 @@ def ngram_jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_col
     rows = documents.select(F.col(id_column).alias("row"), F.col(text_column).cast("string").alias("text"),
                             F.xxhash64(id_column, text_column).alias("copy"))
     kind = rows.schema["row"].dataType.simpleString()
-    described = rows.mapInArrow(_describe(width), f"row {kind}, copy long, size long, set_id long").checkpoint()
+    described = stored(rows.mapInArrow(_describe(width), f"row {kind}, copy long, size long, set_id long"), "described")
     links = linked_sets(rows, described, width, percent)
     classes = connected_components(links)
     with_class = (described.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -2,11 +2,13 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 
 from ledgerloom.llm import jaccard_join
 from ledgerloom.llm.jaccard_join import ngram_jaccard_join
+from ledgerloom.session import checkpoint_root
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -71,3 +73,14 @@ def test_odd_rows(spark):
     got = ngram_jaccard_join(spark.createDataFrame(rows, schema)).collect()
     key = lambda r: (r[0] is None, r[0] or 0, r[1])
     assert sorted((tuple(r) for r in got), key=key) == [(2, 4, 2), (3, 3, 3), (3, 3, 3), (None, 0, None), (None, 3, 3)]
+
+
+def test_steps_are_stored_compactly(spark):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    stored = lambda: sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join([*words[:i], "other", *words[i + 1:]])) for i in range(400)]
+    before = stored()
+    got = ngram_jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert stored() - before < 800_000
