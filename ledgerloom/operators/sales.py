@@ -21,14 +21,14 @@ Scale notes
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_sales_date
 from ledgerloom.functions.numbers import parse_amount_unrounded, parse_quantity, round_money
-from ledgerloom.functions.text import blank_id, clean_text, email_is_valid, title_case, with_match_key
+from ledgerloom.functions.text import blank_id, clean_texts, email_is_valid, title_case, with_match_key
 from ledgerloom.operators.lookups import alias_table
 from ledgerloom.operators.prefix import global_offsets
 from ledgerloom.session import stored
@@ -50,6 +50,7 @@ CLEAN_COLUMNS = [
 REGION_CURRENCY = {"us": "USD", "eu": "EUR"}
 DEFAULT_CURRENCY = "USD"
 MIN_QUANTITY = 1
+ISSUES = "array<struct<column:string,problem:string,action:string>>"
 
 
 def input_order(prefix: str = "") -> list[Column]:
@@ -180,7 +181,7 @@ class SalesRun:
     @cached_property
     def cleaned(self) -> DataFrame:
         """Canonical values with white space normalised; blank order id as ``(blank)``."""
-        values = self.conformed.withColumn("_values", F.transform(F.array(*CANONICAL), clean_text))
+        values = self.conformed.withColumn("_values", clean_texts(*map(F.col, CANONICAL)))
         df = values.withColumns({c: F.col("_values")[i] for i, c in enumerate(CANONICAL)}).drop("_values")
         return stored(df.withColumn("order_id", blank_id(F.col("order_id"))), "cleaned-records")
 
@@ -277,10 +278,12 @@ class SalesRun:
             (no_rate, _issue("unit_price", _quoted("no FX rate for currency ", F.col("currency_original")),
                              "rejected"), "missing FX rate"),
         ]
-        issues = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), i) for c, i, _ in checks]))
-        reasons = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r))
-                                            for c, _, r in checks if r is not None]))
-        return df.withColumn("issues", issues).withColumn("reject_reasons", F.array_join(reasons, "; ")).withColumn(
+        checks = [(F.coalesce(c, F.lit(False)), i, r) for c, i, r in checks]
+        # Most rows break no rule, so the lists are only built for the others.
+        broken = reduce(Column.__or__, [c for c, _, _ in checks])
+        issues = F.when(broken, F.array_compact(F.array(*[F.when(c, i) for c, i, _ in checks]))).otherwise(F.array().cast(ISSUES))
+        reasons = F.when(broken, F.array_join(F.array_compact(F.array(*[F.when(c, F.lit(r)) for c, _, r in checks if r is not None])), "; ")).otherwise("")
+        return df.withColumn("issues", issues).withColumn("reject_reasons", reasons).withColumn(
             "rejected", F.col("reject_reasons") != ""
         )
 

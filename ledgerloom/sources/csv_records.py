@@ -90,13 +90,14 @@ def split_fields(record: Column, delim: Column) -> Column:
 
 
 def export_headers(lines: DataFrame) -> DataFrame:
-    """Per export: the line number and text of its first line, BOM removed."""
-    return lines.groupBy("export_id").agg(
-        F.min("line_no").alias("header_line_no"),
-        F.min_by("raw_line", "line_no").alias("_raw_header"),
-    ).select(
-        "export_id", "header_line_no",
-        F.regexp_replace("_raw_header", "^﻿", "").alias("header"),
+    """Per export: the line number and text of its first line, BOM removed.
+
+    The numbers are found first and stored, so that only they are aggregated and Spark knows how few they are.
+    """
+    first = stored(lines.groupBy("export_id").agg(F.min("line_no").alias("line_no")), "first-lines")
+    return lines.join(first, ["export_id", "line_no"]).dropDuplicates(["export_id"]).select(
+        "export_id", F.col("line_no").alias("header_line_no"),
+        F.regexp_replace("raw_line", "^﻿", "").alias("header"),
     )
 
 

@@ -117,3 +117,11 @@ def test_robots_rules():
     assert [(r["allow"], r["path"]) for r in rules] == [(False, "/private"), (True, "/")]
     named = "User-agent: ListingBot\nDisallow:\n\nUser-agent: *\nDisallow: /\n"
     assert [(r["allow"], r["path"]) for r in L.applicable_rules(named, "listingbot")] == [(True, "")]
+
+
+def test_values_are_cleaned_alike_together_and_alone(spark):
+    odd = ["", "a b", " a", "a ", "a  b", "a\nb", "\n", "a\u00a0b", "天 地", "é", None, "a\tb", "x\u2003"]
+    rows = [(a, b, "c") for a in odd for b in odd]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    got = df.select(text.clean_texts(*map(F.col, "abc")).alias("all"), *[text.clean_text(F.col(c)).alias(c) for c in "abc"]).collect()
+    assert [r["all"] for r in got] == [[r.a, r.b, r.c] for r in got] == [[" ".join((x or "").split()) for x in row] for row in rows]
