@@ -21,6 +21,8 @@ from collections.abc import Iterator
 import numpy as np
 
 BLOCK = 1024
+#: Ids packed or unpacked at once, which takes many times their own memory.
+RUN = 256 * BLOCK
 MAGIC = b"PFORIDS1"
 _TRAILER = "<QQQ8s"
 _HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("pad", "u1"), ("exceptions", "<u2")])
@@ -115,10 +117,11 @@ class PackedWriter:
         self._rest = ids[whole:]
 
     def _put(self, ids: np.ndarray) -> None:
-        for block in pack_blocks(ids):
-            self._starts.append(self._at)
-            self._stream.write(block)
-            self._at += len(block)
+        for a in range(0, len(ids), RUN):
+            for block in pack_blocks(ids[a : a + RUN]):
+                self._starts.append(self._at)
+                self._stream.write(block)
+                self._at += len(block)
 
     def finish(self) -> None:
         self._put(self._rest)
@@ -161,7 +164,7 @@ class PackedReader:
         ids = unpack_blocks(self._read(int(starts[0]), int(starts[-1])), starts - starts[0])
         return ids[a - first * BLOCK : b - first * BLOCK]
 
-    def documents(self, run: int = 1 << 21) -> Iterator[tuple[int | None, int, np.ndarray]]:
+    def documents(self, run: int = RUN) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """Every document's id, position and ids, unpacking about ``run`` ids at a time."""
         ends = np.cumsum(self.counts)
         i = 0

@@ -2,6 +2,7 @@
 
 import io
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -35,6 +36,24 @@ def test_round_trip_and_random_access(top):
         assert np.array_equal(reader.read(a, b), ids[a:b])
 
 
+def test_memory_does_not_grow_with_the_ids_at_hand():
+    ids, counts = np.arange(1 << 21, dtype=np.uint32) % 50_000, np.full(1 << 11, 1 << 10)
+    out = io.BytesIO()
+    tracemalloc.start()
+    writer = PackedWriter(out)
+    writer.add(list(range(len(counts))), ids, counts)
+    writer.finish()
+    most_written = tracemalloc.get_traced_memory()[1]
+    reader = PackedReader(pa.BufferReader(out.getvalue()))
+    tracemalloc.reset_peak()
+    before = tracemalloc.get_traced_memory()[0]
+    assert sum(len(x) for _, _, x in reader.documents()) == len(ids)
+    most_read = tracemalloc.get_traced_memory()[1] - before
+    tracemalloc.stop()
+    assert most_written < 5 * ids.nbytes
+    assert most_read < 2 * ids.nbytes
+
+
 def test_files_hold_the_tokenizers_ids(spark):
     texts = ["The cat sat on the mat, twice.", None, "", "  two  spaces \n here ", "É ñ 12½ it's <|endoftext|>!", "same", "same",
              "word " * 5000]
