@@ -93,9 +93,11 @@ def export_headers(lines: DataFrame) -> DataFrame:
     """Per export: the line number and text of its first line, BOM removed.
 
     The numbers are found first and stored, so that only they are aggregated and Spark knows how few they are.
+    Lines beyond the largest of them can't be headers, so almost no line takes part in the join.
     """
     first = stored(lines.groupBy("export_id").agg(F.min("line_no").alias("line_no")), "first-lines")
-    return lines.join(first, ["export_id", "line_no"]).dropDuplicates(["export_id"]).select(
+    last = F.lit(first.agg(F.max("line_no")).first()[0])
+    return lines.where(F.col("line_no") <= last).join(first, ["export_id", "line_no"]).dropDuplicates(["export_id"]).select(
         "export_id", F.col("line_no").alias("header_line_no"),
         F.regexp_replace("raw_line", "^﻿", "").alias("header"),
     )
@@ -173,20 +175,25 @@ def parse_records(lines: DataFrame, export_info: DataFrame) -> DataFrame:
     Returns one row per data record: ``export_id, record_no, fields`` plus the
     export columns. Lines are shuffled and scanned once, by (export, chunk), and the scan is stored;
     export-level columns travel with a (export, chunk) table, so that no task gets all lines of one export.
+    That table is joined where the lines lie dealt out by its keys, so they stay there however large it is.
     """
-    export_info = stored(export_info, "exports")
-    headed = lines.join(export_info.select("export_id", "header_line_no", "delimiter"), "export_id", "left")
+    chunk = ["export_id", "chunk"]
+    places = stored(lines.select(*chunk).distinct().join(stored(export_info, "exports"), "export_id", "left"), "places")
+    once = lines.repartition(*chunk).dropDuplicates([*chunk, "line_no"])
+    headed = once.join(places.select(*chunk, "header_line_no", "delimiter").dropDuplicates(chunk), chunk, "left")
     in_header = F.col("line_no") == F.col("header_line_no")
     coded = headed.select(
         "export_id", "chunk", "line_no", "raw_line",
         # The header ends with its line, even if a quote in it stays open.
         F.when(in_header, F.lit(TO_OUT)).otherwise(transition_code(F.col("raw_line"), F.col("delimiter"))).alias("_code"),
         (~in_header & (F.col("raw_line") != "")).alias("_filled"))
-    once = coded.repartition("export_id", "chunk").dropDuplicates(["export_id", "chunk", "line_no"])
-    scanned = stored(scan_chunks(once, "export_id", "line_no", "_code", "_filled"), "scanned-lines")
-    entries = stored(chunk_entries(scanned, "export_id", "line_no", "_code").join(export_info, "export_id", "left"), "chunks")
+    scanned = stored(scan_chunks(coded, "export_id", "line_no", "_code", "_filled").join(places, chunk), "scanned-lines")
+    # An export's first chunk begins outside quotes with nothing before it. Few exports have more chunks.
+    entries = chunk_entries(scanned, "export_id", "line_no", "_code").where("enters_in or start_before is not null or count_before > 0")
     extra = [c for c in export_info.columns if c != "export_id"]
-    numbered = scanned.join(entries, ["export_id", "chunk"]).withColumn("_in_before", entered("before"))
+    numbered = scanned.join(stored(entries, "chunks"), chunk, "left").withColumns({
+        "enters_in": F.coalesce("enters_in", F.lit(False)), "count_before": F.coalesce("count_before", F.lit(0))})
+    numbered = numbered.withColumn("_in_before", entered("before"))
     data = numbered.select(
         "export_id", "line_no", "raw_line", *extra, (~F.col("_in_before")).alias("_start"),
         apply_code(F.col("_code"), F.col("_in_before")).alias("_in_after"),

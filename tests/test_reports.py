@@ -1,13 +1,16 @@
 """Sums, currencies, sets of tables and reports over small made-up tables."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom import session
 from ledgerloom.operators.sales import SalesRun, money_sum
 from ledgerloom.plans import listings, sales
 from ledgerloom.sinks.files import read_table_set, write_table_set
+from ledgerloom.sources import csv_records
 
 
 def test_sums_of_money(spark):
@@ -65,3 +68,24 @@ def test_cheapest_offers(spark, monkeypatch):
     monkeypatch.setattr(listings, "latest_listing_snapshot", lambda *_: offers)
     monkeypatch.setattr(listings, "Tables", lambda *_: type("T", (), {"fx_rates": rates}))
     assert [tuple(r) for r in listings.cheapest_offers(spark, "").collect()] == [("cafe lamp", 3, 2, 11.0, 1, 1, "http://a/1/1")]
+
+
+def test_no_export_is_gathered_in_one_task(spark, monkeypatch):
+    lines = spark.createDataFrame([(1, 1, "a,b"), (1, 2, 'x,"1'), (1, 5000, '2"'), (1, 9000, "y,3")], "export_id long, line_no long, raw_line string")
+    written = {}
+
+    def stored(df, name):
+        written[name] = df._jdf.queryExecution().executedPlan().toString()
+        return session.stored(df, name)
+
+    monkeypatch.setattr(csv_records, "stored", stored)
+    # Tables of many exports are too large to be sent to every task.
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        headers = csv_records.detect_delimiters(lines)
+        records = csv_records.parse_records(csv_records.chunked_lines(lines), headers.drop("header"))
+        assert sorted((r.record_no, r.fields) for r in records.collect()) == [(1, ["x", "1\n2"]), (2, ["y", "3"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert not re.search(r"hashpartitioning\(export_id#\d+L?, \d+\)", written["scanned-lines"])
