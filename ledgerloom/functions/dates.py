@@ -47,7 +47,7 @@ def parse_sales_date(raw: Column) -> Column:
         F.regexp_extract(raw, _NAMED_LAYOUT, 2),
     )
     iso = F.when(raw.rlike("^[A-Za-z]"), named).otherwise(numeric)
-    return F.regexp_extract(iso, _YEAR_MONTH_DAY, 0).try_cast("date")
+    return F.when(raw.rlike(_YEAR_MONTH_DAY), raw).otherwise(F.regexp_extract(iso, _YEAR_MONTH_DAY, 0)).try_cast("date")
 
 
 _ISO_PREFIX = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"

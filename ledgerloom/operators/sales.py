@@ -89,6 +89,15 @@ def _quoted(prefix: str, value: Column, suffix: str = "'") -> Column:
     return F.concat(F.lit(prefix + "'"), value, F.lit(suffix))
 
 
+def _money(amount: Column, rate: Column, quantity: Column) -> Column:
+    """Rounded local price, dollar price and line total, each worked out from the rounded value before it."""
+    def with_dollars(local: Column) -> Column:
+        return F.transform(F.array(round_money(local * rate)), lambda usd: F.struct(
+            local.alias("local"), usd.alias("usd"), round_money(usd * quantity.cast("double")).alias("line")))[0]
+
+    return F.transform(F.array(round_money(amount)), with_dollars)[0]
+
+
 class SalesRun:
     """One cleaning run over ``sales_export_lines`` and its reference tables."""
 
@@ -219,44 +228,38 @@ class SalesRun:
             F.col("region") == "apac",
             F.coalesce(F.when(F.col("_known"), F.col("_apac")), F.lit(DEFAULT_CURRENCY)),
         ).otherwise(region_currency)
+        # Both joins come before the parsing, and the parsing takes few steps: Spark copies the whole row at each of them.
+        rates = self.fx_rates.select(F.col("currency").alias("_rate_cur"), F.col("usd_per_unit").alias("rate"))
+        df = df.withColumn("currency_original", currency).join(rates, F.col("currency_original") == F.col("_rate_cur"), "left")
         df = df.select(
-            "export_id", "record_no", "source_file", "region", "received_at", "malformed",
-            F.col("order_id"), F.col("customer_name"),
+            "export_id", "record_no", "source_file", "region", "received_at", "malformed", "order_id", "customer_name", "product",
             F.lower(F.col("email")).alias("email"),
             F.col("order_date").alias("order_date_raw"),
-            F.col("product"),
             F.col("quantity").alias("quantity_raw"),
             F.col("unit_price").alias("unit_price_raw"),
             F.col("country").alias("country_raw"),
             F.when(F.col("country") == "", F.lit("")).otherwise(F.col("_canon")).alias("country"),
             F.coalesce(F.col("_known"), F.lit(False)).alias("country_known"),
-            currency.alias("currency_original"),
+            "currency_original", "rate",
+            parse_sales_date(F.col("order_date")).alias("order_date"),
+            parse_quantity(F.col("quantity")).alias("quantity"),
+            parse_amount_unrounded(F.col("unit_price")).alias("_amount"),
         )
-        df = df.withColumn("order_date", parse_sales_date(F.col("order_date_raw")))
-        df = df.withColumn("quantity", parse_quantity(F.col("quantity_raw")))
-        df = df.withColumn("_amount", parse_amount_unrounded(F.col("unit_price_raw")))
-        df = df.withColumn("unit_price_original", round_money(F.col("_amount")))
-        rates = self.fx_rates.select(
-            F.col("currency").alias("_rate_cur"), F.col("usd_per_unit").alias("rate"))
-        df = df.join(rates, F.col("currency_original") == F.col("_rate_cur"), "left").drop("_rate_cur")
-        df = df.withColumn("_usd_raw", F.col("unit_price_original") * F.col("rate"))
-        df = df.withColumn("unit_price_usd", round_money(F.col("_usd_raw")))
-        df = df.withColumn("_line_raw", F.col("unit_price_usd") * F.col("quantity").cast("double"))
-        df = df.withColumn("line_total_usd", round_money(F.col("_line_raw")))
-        df = df.withColumn("email_valid", email_is_valid(F.col("email")))
+        df = df.withColumn("_money", _money(F.col("_amount"), F.col("rate"), F.col("quantity")))
         return stored(self._annotate(df), "typed-records")
 
     @staticmethod
     def _annotate(df: DataFrame) -> DataFrame:
         blank_name = F.col("customer_name") == ""
         blank_email = F.col("email") == ""
-        bad_email = ~blank_email & ~F.col("email_valid")
+        email_valid = email_is_valid(F.col("email"))
+        bad_email = ~blank_email & ~email_valid
         unknown_country = (F.col("country_raw") != "") & ~F.col("country_known")
         blank_date = F.col("order_date_raw") == ""
         bad_date = ~blank_date & F.col("order_date").isNull()
         bad_qty = F.col("quantity").isNull()
         low_qty = F.col("quantity") < MIN_QUANTITY
-        bad_price = F.col("unit_price_original").isNull()
+        bad_price = F.col("_money.local").isNull()
         no_rate = ~bad_price & F.col("rate").isNull()
         checks = [
             (F.col("malformed"), _issue("(row)", "malformed row", "rejected"), "malformed row"),
@@ -282,10 +285,15 @@ class SalesRun:
         # Most rows break no rule, so the lists are only built for the others.
         broken = reduce(Column.__or__, [c for c, _, _ in checks])
         issues = F.when(broken, F.array_compact(F.array(*[F.when(c, i) for c, i, _ in checks]))).otherwise(F.array().cast(ISSUES))
-        reasons = F.when(broken, F.array_join(F.array_compact(F.array(*[F.when(c, F.lit(r)) for c, _, r in checks if r is not None])), "; ")).otherwise("")
-        return df.withColumn("issues", issues).withColumn("reject_reasons", reasons).withColumn(
-            "rejected", F.col("reject_reasons") != ""
-        )
+        rejecting = [(c, r) for c, _, r in checks if r is not None]
+        rejected = reduce(Column.__or__, [c for c, _ in rejecting])
+        reasons = F.when(rejected, F.concat_ws("; ", *[F.when(c, F.lit(r)) for c, r in rejecting])).otherwise("")
+        return df.select(
+            "export_id", "record_no", "source_file", "received_at", "order_id", "customer_name", "email", email_valid.alias("email_valid"),
+            "order_date", "product", "quantity", "country", "currency_original", "_amount", "rate",
+            F.col("_money.local").alias("unit_price_original"), F.col("_money.usd").alias("unit_price_usd"),
+            F.col("_money.line").alias("line_total_usd"),
+            issues.alias("issues"), reasons.alias("reject_reasons"), rejected.alias("rejected"))
 
     # ---------------------------------------------------------------- dedupe
     @cached_property
