@@ -309,7 +309,7 @@ class SalesRun:
     @cached_property
     def annotated(self) -> DataFrame:
         """Every record with ``status`` clean, rejected or duplicate and the kept record."""
-        t = self.typed
+        t = self.typed.drop("email_valid", "_amount", "rate")
         k = self.first_per_key
         cond = [t[c] == k[c] for c in DEDUPE_KEYS]
         joined = t.join(k, cond, "left").select(t["*"], k["kept_export_id"], k["kept_record_no"])
